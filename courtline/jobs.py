@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from courtline.operators import evaluation as ev
 from courtline.operators import markets as mk
 from courtline.operators import signals as sg
+from courtline.operators import monitoring as mon
+from courtline.operators import ratings as rt
 from courtline.operators import wagers as wg
 from courtline.plans import reports
 from courtline.plans.market import MarketBuild
 from courtline.plans.storage import write_and_read
-from courtline.settings import MarketSettings
+from courtline.functions.timeutil import utc_date
+from courtline.settings import MarketSettings, parse_instant
 from courtline.sources import messages as msg
 from courtline.sources.tables import read_table
 
@@ -316,3 +319,61 @@ def stream_reject_report(spark: SparkSession, root: str) -> DataFrame:
     ]
     rejects = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return msg.reject_counts(rejects)
+
+
+# Monitoring ---------------------------------------------------------------
+
+
+def daily_quote_volume(spark: SparkSession, root: str) -> DataFrame:
+    return mon.daily_quote_volume(read_table(spark, root, "quotes"))
+
+
+def feed_freshness(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    tables = {name: read_table(spark, root, name) for name in mon.FRESHNESS_COLUMNS}
+    return mon.feed_freshness(tables, parse_instant(as_of or DEFAULT_AS_OF))
+
+
+def rescheduled_events(spark: SparkSession, root: str) -> DataFrame:
+    return mon.rescheduled_events(
+        read_table(spark, root, "market_events"), read_table(spark, root, "quotes"),
+        read_table(spark, root, "event_listings"),
+    )
+
+
+def team_spelling_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return mon.team_spelling_conflicts(read_table(spark, root, "quotes"), read_table(spark, root, "market_events"))
+
+
+# Ratings ------------------------------------------------------------------
+
+
+def team_elo_ratings(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    b = _build(spark, root, as_of)
+    return rt.team_elo_ratings(b.game_results, b.market_events)
+
+
+def calibrated_win_probability(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    b = _build(spark, root, as_of)
+    return rt.calibrated_win_probability(b.closing_quotes, b.game_results)
+
+
+# Histories ----------------------------------------------------------------
+
+
+def quote_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every price snapshot without the landing column, written partitioned by UTC day of update."""
+    hist = read_table(spark, root, "quotes").drop("created_at")
+    return write_history(spark, hist, "quote_history", ["event_id", "bookmaker_title", "market_key"])
+
+
+def score_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every score snapshot without the landing column, written partitioned by UTC day of update."""
+    hist = read_table(spark, root, "scores").drop("created_at")
+    return write_history(spark, hist, "score_history", ["event_id", "completed"])
+
+
+def write_history(spark: SparkSession, history: DataFrame, name: str, sort_by: list[str]) -> DataFrame:
+    """Write snapshots partitioned by ``update_day`` (UTC day of ``last_update``, NULL a folder of its own)."""
+    day = history.withColumn("update_day", utc_date("last_update"))
+    written = write_and_read(spark, day, name, "update_day", sort_by)
+    return written.drop("update_day")

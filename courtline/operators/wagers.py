@@ -275,3 +275,21 @@ def game_tick_board(game_ticks: DataFrame, games: DataFrame) -> DataFrame:
         F.col("m.event_time").alias("last_event_time"),
         "tick_count",
     )
+
+
+def utc_hour(ts: str):
+    """Start of the UTC hour of an instant, whatever the session zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 3600) * 3600)
+
+
+def hourly_handle(bets: DataFrame) -> DataFrame:
+    """Bets, handle and distinct bettors per UTC hour of bet time and market type."""
+    return (
+        bets.filter(F.col("bet_time").isNotNull())
+        .groupBy(utc_hour("bet_time").alias("window_start"), "market_type")
+        .agg(
+            F.count(F.lit(1)).alias("bet_count"),
+            F.sum("stake").alias("total_handle"),
+            F.countDistinct("user_id").alias("bettor_count"),
+        )
+    )
