@@ -9,6 +9,9 @@ table as written.
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from courtline.operators import evaluation as ev
@@ -17,13 +20,15 @@ from courtline.operators import signals as sg
 from courtline.operators import monitoring as mon
 from courtline.operators import ratings as rt
 from courtline.operators import wagers as wg
-from courtline.plans import reports
+from courtline.plans import history as hist
+from courtline.plans import refresh, reports, store
 from courtline.plans.market import MarketBuild
-from courtline.plans.storage import write_and_read
+from courtline.plans.storage import fresh_path, write_and_read
 from courtline.functions.timeutil import utc_date
 from courtline.settings import MarketSettings, parse_instant
 from courtline.sources import messages as msg
-from courtline.sources.tables import read_table
+from courtline.sources.schemas import TABLE_SCHEMAS
+from courtline.sources.tables import Tables, read_table
 
 # Reporting instant used when a caller gives none: the close of the most
 # recent observation window of the landed tables.
@@ -377,3 +382,77 @@ def write_history(spark: SparkSession, history: DataFrame, name: str, sort_by: l
     day = history.withColumn("update_day", utc_date("last_update"))
     written = write_and_read(spark, day, name, "update_day", sort_by)
     return written.drop("update_day")
+
+
+# Archive, back-test and store copies ----------------------------------------
+
+
+def archive_suggestions(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Save the suggestions at ``as_of`` to an archive partitioned by ``as_of``; returns the archive."""
+    b = _build(spark, root, as_of)
+    path = fresh_path(spark, "archive_suggestions")
+    hist.archive_suggestions(b.bet_suggestions, b.settings.as_of_utc, path)
+    return hist.read_archive(spark, path)
+
+
+def backtest_suggestions(spark: SparkSession, root: str, as_of: str | None = None, days: int = 7) -> DataFrame:
+    """Replay suggestions at the ``days`` daily cut-offs before ``as_of`` and grade them."""
+    moment = parse_instant(as_of or DEFAULT_AS_OF)
+    cutoffs = hist.backtest_cutoffs(moment - dt.timedelta(days=1), days)
+    t = Tables(spark, root)
+    return hist.backtest_suggestions(t.quotes, t.market_events, t.scores, cutoffs)
+
+
+STORE_KEYS = {"market_events": "event_id", "quotes": "odds_record_id", "scores": "score_record_id", "games": "game_id"}
+
+
+def replace_market_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the landed market tables and games to the analytics store, each replaced in full."""
+    store_root = fresh_path(spark, "replace_market_tables")
+    copies = {}
+    for name in STORE_KEYS:
+        store.replace_table(spark, read_table(spark, root, name), store_root, name)
+        copies[name] = store.read_store_table(spark, store_root, name, TABLE_SCHEMAS[name])
+    return store.table_counts(spark, copies, STORE_KEYS)
+
+
+STREAM_TABLES = {"bets": ("bet_messages", msg.BETS), "odds_ticks": ("odds_tick_messages", msg.ODDS_UPDATES),
+                 "game_ticks": ("game_tick_messages", msg.GAME_UPDATES)}
+
+
+def append_stream_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the three landed stream tables to the store, appending only ids the targets lack."""
+    store_root = fresh_path(spark, "append_stream_tables")
+    copies, keys = {}, {}
+    for name, (table, topic) in STREAM_TABLES.items():
+        target = os.path.join(store_root, name)
+        store.append_unseen(spark, msg.landed_table(read_table(spark, root, table), topic), target, topic.id_key)
+        copies[name] = spark.read.schema(TABLE_SCHEMAS[name]).parquet(target)
+        keys[name] = topic.id_key
+    counts = store.table_counts(spark, copies, keys)
+    return counts.withColumnRenamed("distinct_keys", "distinct_ids")
+
+
+# Refresh ------------------------------------------------------------------
+
+
+def _refresh(spark: SparkSession, root: str, as_of: str | None, manual: bool) -> DataFrame:
+    t = Tables(spark, root)
+    return refresh.refresh_cycle(
+        spark,
+        fresh_path(spark, "manual_market_refresh" if manual else "live_market_refresh"),
+        {"market_events": t.market_events, "quotes": t.quotes, "scores": t.scores},
+        {"event_listings": t.event_listings, "odds_documents": t.odds_documents, "score_documents": t.score_documents},
+        parse_instant(as_of or DEFAULT_AS_OF),
+        manual=manual,
+    )
+
+
+def live_market_refresh(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """One live refresh cycle: fold the polls, renew the slate marts and reports; one row per table."""
+    return _refresh(spark, root, as_of, manual=False)
+
+
+def manual_market_refresh(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """The live cycle plus platform KPIs, CLV summaries and the research board."""
+    return _refresh(spark, root, as_of, manual=True)
