@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from courtline.settings import Tiers, Uplifts
 
 # Fixed explanation attached to each suggestion, chosen by market and edge.
-RATIONALE_UNDERDOG = "Plus-money moneyline: estimated win chance clearly above the price's implied chance"
+RATIONALE_UNDERDOG = "Plus-money moneyline: estimated win chance clearly above the implied chance of the price"
 RATIONALE_SPREAD = "Spread price carries a moderate estimated edge over its implied chance"
 RATIONALE_TOTALS = "Totals price carries a small positive estimated edge"
 RATIONALE_WATCH = "Weak edge: watch the line, no action suggested"
