@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtline.operators import evaluation as ev
 from courtline.operators import markets as mk
 from courtline.operators import signals as sg
+from courtline.operators import snapshots as sn
 from courtline.operators import monitoring as mon
 from courtline.operators import ratings as rt
 from courtline.operators import wagers as wg
@@ -456,3 +457,8 @@ def live_market_refresh(spark: SparkSession, root: str, as_of: str | None = None
 def manual_market_refresh(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """The live cycle plus platform KPIs, CLV summaries and the research board."""
     return _refresh(spark, root, as_of, manual=True)
+
+
+def open_to_close_movement(spark: SparkSession, root: str) -> DataFrame:
+    """Opening versus closing price of every series, with snapshots and price moves."""
+    return sn.open_to_close_movement(read_table(spark, root, "quotes"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.pricing import implied_probability
 from courtline.functions.timeutil import instant, local_date, local_wall_clock, on_slate, slate_bucket
+from courtline.operators.signals import mean_of_rounded
 from courtline.operators.snapshots import matchup_away_home, top_per_key
 from courtline.settings import MarketSettings
 
@@ -179,7 +180,7 @@ def price_gap_by_market(best: DataFrame) -> DataFrame:
         best.groupBy("market_key")
         .agg(
             F.count(F.lit(1)).alias("priced_outcome_count"),
-            F.round(F.avg("implied_prob_gap_pp"), 2).alias("avg_gap_pp"),
+            mean_of_rounded("implied_prob_gap_pp", 2).alias("avg_gap_pp"),
             F.round(F.max("implied_prob_gap_pp"), 2).alias("max_gap_pp"),
         )
         .orderBy(F.col("avg_gap_pp").desc_nulls_last(), F.col("market_key").asc_nulls_first())

@@ -103,14 +103,23 @@ def suggestion_board(suggestions: DataFrame) -> DataFrame:
     )
 
 
+def mean_of_rounded(col: str, places: int):
+    """Mean of values already rounded to ``places``, rounded half-up to ``places``.
+
+    The values are averaged as decimals, so the mean is exact and a mean that
+    ends in exactly 5 at the next place rounds up whatever the summation order.
+    """
+    return F.round(F.avg(F.col(col).cast(f"decimal(38,{places})")), places).cast("double")
+
+
 def bookmaker_opportunities(board: DataFrame) -> DataFrame:
     """Per book: distinct opportunities on the board and mean (rounded) value and edge."""
     return (
         board.groupBy("bookmaker_title")
         .agg(
             F.countDistinct("event_id", "market_key", "outcome_name").alias("opportunity_count"),
-            F.round(F.avg("expected_value"), 4).alias("avg_expected_value"),
-            F.round(F.avg("edge"), 4).alias("avg_edge"),
+            mean_of_rounded("expected_value", 4).alias("avg_expected_value"),
+            mean_of_rounded("edge", 4).alias("avg_edge"),
         )
         .orderBy(
             F.col("opportunity_count").desc(),

@@ -136,3 +136,50 @@ def game_results(scores: DataFrame) -> DataFrame:
         "completed",
         winning_side().alias("winning_team"),
     )
+
+
+def open_to_close_movement(quotes: DataFrame) -> DataFrame:
+    """Line movement per series: opening and closing price, their change, snapshots and price moves.
+
+    One shuffle by series key: a window over each series (ordered by update
+    time, then record id) flags snapshots whose price differs from the
+    previous timed snapshot, and the grouped aggregate that follows reuses
+    the window's partitioning, so no second exchange is planned.
+    """
+    from pyspark.sql import Window
+
+    from courtline.functions.pricing import implied_probability
+
+    w = Window.partitionBy(*SERIES_KEY).orderBy(F.col("last_update").asc_nulls_first(), "odds_record_id")
+    timed = F.col("last_update").isNotNull()
+    flagged = quotes.select(
+        *SERIES_KEY,
+        "odds_record_id",
+        "last_update",
+        "price",
+        "point",
+        (
+            timed
+            & F.lag(timed, 1, False).over(w)
+            & ~F.col("price").eqNullSafe(F.lag("price").over(w))
+        ).alias("_moved"),
+    )
+    order = [F.col("last_update").alias("_t"), F.col("odds_record_id").alias("_id")]
+    agg = flagged.groupBy(*SERIES_KEY).agg(
+        F.min(F.struct(*order, F.col("price").alias("price"), F.col("point").alias("point"))).alias("_open"),
+        F.max(F.struct(*order, F.col("price").alias("price"), F.col("point").alias("point"))).alias("_close"),
+        F.count(F.lit(1)).alias("snapshot_count"),
+        F.sum(F.col("_moved").cast("bigint")).alias("price_moves"),
+    )
+    entry, close = F.col("_open.price"), F.col("_close.price")
+    return agg.select(
+        *SERIES_KEY,
+        entry.alias("entry_price"),
+        F.col("_open.point").alias("entry_point"),
+        close.alias("closing_price"),
+        F.col("_close.point").alias("closing_point"),
+        (close - entry).alias("price_change"),
+        (implied_probability(close) - implied_probability(entry)).alias("implied_change"),
+        "snapshot_count",
+        "price_moves",
+    )
