@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,6 +108,7 @@ def refresh_cycle(
     polls: dict[str, DataFrame],
     as_of: dt.datetime,
     manual: bool = False,
+    parallel_writes: int = 4,
 ) -> DataFrame:
     """Fold ``polls`` into ``tables``, rebuild the marts at ``as_of`` and publish all to ``store``.
 
@@ -128,8 +130,11 @@ def refresh_cycle(
     build = MarketBuild(landed["quotes"], landed["market_events"], landed["scores"], MarketSettings.at(as_of))
     build.persist_shared()
     marts = manual_marts(build) if manual else live_marts(build)
-    for name, df in marts.items():
-        published.append((name, replace_table(spark, df, store, name)))
+    # Marts are independent Spark jobs over the same cached rankings; submitting
+    # them from several threads lets the scheduler overlap their stages.
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        folders = list(pool.map(lambda item: replace_table(spark, item[1], store, item[0]), marts.items()))
+    published.extend(zip(marts, folders))
     build.unpersist_shared()
     counts = [
         spark.read.parquet(folder).agg(F.count(F.lit(1)).alias("rows")).select(
