@@ -109,7 +109,7 @@ def price_gap_by_market(spark: SparkSession, root: str, as_of: str | None = None
 
 def consensus_probability_by_outcome(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     b = _build(spark, root, as_of)
-    return mk.consensus_probability_by_outcome(b.latest_quotes, b.settings)
+    return mk.consensus_probability_by_outcome(b.slate_latest_quotes, b.settings)
 
 
 def cross_book_arbitrage(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
@@ -118,12 +118,12 @@ def cross_book_arbitrage(spark: SparkSession, root: str, as_of: str | None = Non
 
 def book_margin_by_market(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     b = _build(spark, root, as_of)
-    return mk.book_margin_by_market(b.latest_quotes, b.settings)
+    return mk.book_margin_by_market(b.slate_latest_quotes, b.settings)
 
 
 def book_coverage_by_event(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     b = _build(spark, root, as_of)
-    return mk.book_coverage_by_event(b.latest_quotes, b.settings)
+    return mk.book_coverage_by_event(b.slate_latest_quotes, b.settings)
 
 
 # Signals ------------------------------------------------------------------

@@ -8,8 +8,8 @@ completed game first; the fold then runs over those rows in a single
 thousand per league-season), not the volume of quotes or scores.
 
 The win-probability model is a two-parameter logistic regression fitted
-with Spark ML (distributed L-BFGS, no penalty) on one row per finished
-event.
+by Newton-Raphson, each step one distributed aggregate over one row per
+finished event.
 """
 
 from __future__ import annotations
@@ -119,33 +119,48 @@ def closing_consensus(closing: DataFrame, results: DataFrame) -> DataFrame:
     return per_event.select("event_id", "label", F.log(F.col("m") / (F.lit(1.0) - F.col("m"))).alias("x"))
 
 
-def calibrated_win_probability(closing: DataFrame, results: DataFrame) -> DataFrame:
-    """Fit ``P(home win) = 1 / (1 + exp(-(a + b x)))`` by maximum likelihood; one row of results."""
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-
+def _newton_sums(data: DataFrame, a: float, b: float) -> tuple[float, ...]:
+    """Gradient and Hessian sums of the log-likelihood at (a, b), in one Spark aggregate."""
+    z = F.lit(a) + F.lit(b) * F.col("x")
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+    w = p * (F.lit(1.0) - p)
+    r = F.col("label") - p
+    # Negative log-likelihood, with log1p(exp(.)) so large |z| stays finite.
+    nll = F.when(F.col("label") == 1.0, F.log1p(F.exp(-z))).otherwise(F.log1p(F.exp(z)))
+    row = data.agg(
+        F.sum(r), F.sum(r * F.col("x")), F.sum(w), F.sum(w * F.col("x")), F.sum(w * F.col("x") * F.col("x")),
+        F.avg(nll), F.count(F.lit(1)),
+    ).first()
+    return tuple(float(v) if v is not None else 0.0 for v in row)
+
+
+def calibrated_win_probability(
+    closing: DataFrame, results: DataFrame, max_iter: int = 50, tol: float = 1e-12
+) -> DataFrame:
+    """Fit ``P(home win) = 1 / (1 + exp(-(a + b x)))`` by maximum likelihood; one row of results.
+
+    Newton-Raphson on the two parameters: each iteration is one distributed
+    aggregate over the training rows (gradient and 2x2 Hessian sums), and
+    only those seven numbers reach the driver.  Convergence is quadratic, so
+    a handful of passes reach machine precision.
+    """
     rows = closing_consensus(closing, results).filter(F.col("x").isNotNull())
-    data = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows).persist()
-    n = data.count()
+    data = rows.select("label", "x").persist()
     spark = rows.sparkSession
     schema = "intercept double, slope double, training_rows bigint, log_loss double"
+    a = b = 0.0
+    g0, g1, h00, h01, h11, loss, n = _newton_sums(data, a, b)
+    for _ in range(max_iter):
+        det = h00 * h11 - h01 * h01
+        if n == 0 or det <= 0 or not math.isfinite(det):
+            break
+        da = (h11 * g0 - h01 * g1) / det
+        db = (h00 * g1 - h01 * g0) / det
+        a, b = a + da, b + db
+        g0, g1, h00, h01, h11, loss, n = _newton_sums(data, a, b)
+        if abs(da) + abs(db) <= tol * (1.0 + abs(a) + abs(b)):
+            break
+    data.unpersist()
     if n == 0:
         return spark.createDataFrame([(None, None, 0, None)], schema)
-    model = LogisticRegression(
-        featuresCol="features",
-        labelCol="label",
-        regParam=0.0,
-        elasticNetParam=0.0,
-        standardization=False,
-        maxIter=500,
-        tol=1e-12,
-    ).fit(data)
-    a, b = float(model.intercept), float(model.coefficients[0])
-    z = F.lit(a) + F.lit(b) * F.col("x")
-    # Mean negative log-likelihood, written with log1p(exp(.)) so large |z| stays finite.
-    nll = F.when(F.col("label") == 1.0, F.log1p(F.exp(-z))).otherwise(F.log1p(F.exp(z)))
-    log_loss = data.agg(F.avg(nll)).first()[0]
-    data.unpersist()
-    if not (math.isfinite(a) and math.isfinite(b)):
-        log_loss = None
-    return spark.createDataFrame([(a, b, n, log_loss)], schema)
+    return spark.createDataFrame([(a, b, int(n), loss if math.isfinite(loss) else None)], schema)

@@ -17,6 +17,7 @@ from courtline.operators import evaluation as ev
 from courtline.operators import markets as mk
 from courtline.operators import signals as sg
 from courtline.operators import snapshots as sn
+from courtline.functions.timeutil import local_date, on_slate
 from courtline.settings import MarketSettings
 from courtline.sources.tables import Tables
 
@@ -58,6 +59,28 @@ class MarketBuild:
     def game_results(self) -> DataFrame:
         return sn.game_results(self.scores)
 
+    # Slate pruning -------------------------------------------------------
+    @cached_property
+    def slate_events(self) -> DataFrame:
+        """Events with at least one quote whose local start date is on the slate.
+
+        A series' latest quote is one of its rows, so only these events can
+        have a latest quote on the slate.  The set is small (one slate's
+        events) and Spark broadcasts it once its measured size allows.
+        """
+        starts = self.quotes.select("event_id", local_date("commence_time", self.settings.zone).alias("d"))
+        return starts.filter(on_slate("d", self.settings)).select("event_id").distinct()
+
+    @cached_property
+    def slate_history(self) -> DataFrame:
+        """Every quote of the slate's events: what the slate marts rank, instead of all history."""
+        return self.quotes.join(self.slate_events, "event_id", "left_semi")
+
+    @cached_property
+    def slate_latest_quotes(self) -> DataFrame:
+        """Latest quotes on the slate; equal to filtering ``latest_quotes`` but ranks only slate events."""
+        return mk.slate_quotes(sn.latest_quotes(self.slate_history, self.settings.zone), self.settings)
+
     # Market state --------------------------------------------------------
     @cached_property
     def event_dimension(self) -> DataFrame:
@@ -73,12 +96,12 @@ class MarketBuild:
 
     @cached_property
     def best_price_by_outcome(self) -> DataFrame:
-        return mk.best_price_by_outcome(self.latest_quotes, self.settings)
+        return mk.best_price_by_outcome(self.slate_latest_quotes, self.settings)
 
     # Signals -------------------------------------------------------------
     @cached_property
     def bet_suggestions(self) -> DataFrame:
-        return sg.bet_suggestions(self.latest_quotes, self.market_board, self.settings)
+        return sg.bet_suggestions(self.slate_latest_quotes, self.market_board, self.settings)
 
     @cached_property
     def suggestion_board(self) -> DataFrame:
@@ -91,7 +114,12 @@ class MarketBuild:
     # Evaluation ----------------------------------------------------------
     @cached_property
     def bet_evaluation(self) -> DataFrame:
-        return ev.bet_evaluation(self.bet_suggestions, self.opening_quotes, self.closing_quotes, self.game_results)
+        # Suggestions are on slate events only, and the series key holds the
+        # event, so the opening and closing lines of the slate's history suffice.
+        history = self.slate_history
+        return ev.bet_evaluation(
+            self.bet_suggestions, sn.opening_quotes(history), sn.closing_quotes(history), self.game_results
+        )
 
     @cached_property
     def clv_by_tier_and_market(self) -> DataFrame:
@@ -99,16 +127,19 @@ class MarketBuild:
 
     @cached_property
     def platform_kpis(self) -> DataFrame:
-        return ev.platform_kpis(self.latest_quotes, self.bet_suggestions, self.bet_evaluation, self.settings)
+        return ev.platform_kpis(self.slate_latest_quotes, self.bet_suggestions, self.bet_evaluation, self.settings)
 
     def persist_shared(self) -> "MarketBuild":
         """Keep the rankings every mart reads in memory (spilling to disk) for several actions."""
         from pyspark import StorageLevel
 
-        for df in (self.latest_quotes, self.closing_quotes, self.opening_quotes, self.game_results):
+        for df in self._shared():
             df.persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
+    def _shared(self) -> list[DataFrame]:
+        return [self.latest_quotes, self.closing_quotes, self.game_results, self.slate_history, self.market_board]
+
     def unpersist_shared(self) -> None:
-        for df in (self.latest_quotes, self.closing_quotes, self.opening_quotes, self.game_results):
+        for df in self._shared():
             df.unpersist()

@@ -51,13 +51,15 @@ def write_mart(
 ) -> None:
     """Write a mart as Parquet, one folder per ``partition_by`` value, rows sorted within files.
 
-    Rows are shuffled by the partition column so each folder is written by
-    few tasks (few, large files), then sorted by ``sort_by`` inside each task,
-    which clusters row groups for min/max skipping on those columns.
+    Rows are range-partitioned on (partition column, sort columns): Spark
+    samples the data to cut ranges of similar size, so a small day lands in
+    one task (one file) while a very large day is split across several
+    tasks instead of one, and each file holds a contiguous, sorted key range,
+    which keeps Parquet min/max statistics selective on the sort columns.
     """
     out = df
     if partition_by:
-        out = out.repartition(partition_by).sortWithinPartitions(partition_by, *sort_by)
+        out = out.repartitionByRange(partition_by, *sort_by).sortWithinPartitions(partition_by, *sort_by)
         out.write.mode(mode).partitionBy(partition_by).parquet(path)
     else:
         if sort_by:
