@@ -87,8 +87,7 @@ def live_game_metrics(spark: SparkSession, root: str, as_of: str | None = None)
 
 
 def market_state_mix(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
-    b = _build(spark, root, as_of)
-    return mk.market_state_mix(b.market_board, b.settings)
+    return _build(spark, root, as_of).market_state_mix
 
 
 def best_price_by_outcome(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from courtline.functions.pricing import implied_probability
 from courtline.functions.timeutil import instant, local_date, local_wall_clock, on_slate, slate_bucket
 from courtline.operators.signals import mean_of_rounded
-from courtline.operators.snapshots import matchup_away_home, top_per_key
+from courtline.operators.snapshots import matchup_away_home
 from courtline.settings import MarketSettings
 
 OUTCOME_KEY = ["event_id", "market_key", "outcome_name"]
@@ -53,20 +53,17 @@ def game_state(settings: MarketSettings):
 
 
 def market_board(
-    events: DataFrame, results: DataFrame, quotes: DataFrame, settings: MarketSettings
+    events: DataFrame, results: DataFrame, latest: DataFrame, settings: MarketSettings
 ) -> DataFrame:
     """Per event, book and outcome with an h2h quote: latest moneyline price, latest score and state.
 
-    ``events`` is the event dimension, ``results`` the game results.  Quotes
-    of events missing from ``events`` drop out, as do events without any
-    h2h quote.  The state is decided per row, so one event can show two.
+    ``events`` is the event dimension, ``results`` the game results and
+    ``latest`` the latest quote per series (the newest h2h quote of an
+    event, book and outcome is that series' latest quote).  Quotes of events
+    missing from ``events`` drop out, as do events without any h2h quote.
+    The state is decided per row, so one event can show two.
     """
-    h2h = top_per_key(
-        quotes.filter(F.col("market_key") == "h2h"),
-        ["event_id", "bookmaker_title", "outcome_name"],
-        ["last_update", "odds_record_id"],
-        ["price", "last_update"],
-    ).select(
+    h2h = latest.filter(F.col("market_key") == "h2h").select(
         "event_id",
         "bookmaker_title",
         "outcome_name",

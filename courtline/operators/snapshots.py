@@ -57,19 +57,48 @@ def matchup_home_away(home: str = "home_team", away: str = "away_team") -> Colum
     return F.concat(F.col(home), F.lit(" vs "), F.col(away))
 
 
-def latest_quotes(quotes: DataFrame, zone: str = "America/New_York") -> DataFrame:
-    """Newest quote of every price series, with the quote row's teams and local date.
+LATEST_PAYLOAD = ["price", "point", "last_update", "home_team", "away_team", "commence_time"]
+EDGE_PAYLOAD = ["price", "point", "last_update"]
 
-    The series key is compared exactly and NULL parts group together.  No
-    date filter: callers apply the slate after ranking, so an older quote of
-    a rescheduled game can never come back.
+
+def series_ranks(quotes: DataFrame) -> DataFrame:
+    """Newest and oldest quote of every series in one grouped aggregate (one shuffle).
+
+    Columns: the series key, ``newest`` (a struct with the latest quote's
+    price, point, time, teams and start) and ``oldest`` (price, point, time).
+    Latest, closing and opening quotes are all projections of this.
     """
-    top = top_per_key(
-        quotes,
-        SERIES_KEY,
-        ["last_update", "odds_record_id"],
-        ["price", "point", "last_update", "home_team", "away_team", "commence_time"],
+    order = [F.col("last_update").alias("_o0"), F.col("odds_record_id").alias("_o1")]
+    newest = F.max(F.struct(*order, *[F.col(c).alias(c) for c in LATEST_PAYLOAD]))
+    oldest = F.min(F.struct(*order, *[F.col(c).alias(c) for c in EDGE_PAYLOAD]))
+    return quotes.groupBy(*SERIES_KEY).agg(newest.alias("newest"), oldest.alias("oldest"))
+
+
+def latest_from_ranks(ranks: DataFrame, zone: str = "America/New_York") -> DataFrame:
+    """Latest quote per series (see ``latest_quotes``) from ``series_ranks`` output."""
+    top = ranks.select(*SERIES_KEY, *[F.col(f"newest.{c}").alias(c) for c in LATEST_PAYLOAD])
+    return _latest_columns(top, zone)
+
+
+def closing_from_ranks(ranks: DataFrame) -> DataFrame:
+    return ranks.select(
+        *SERIES_KEY,
+        F.col("newest.price").alias("closing_price_proxy"),
+        F.col("newest.point").alias("closing_point_proxy"),
+        F.col("newest.last_update").alias("closing_last_update"),
+    )
+
+
+def opening_from_ranks(ranks: DataFrame) -> DataFrame:
+    return ranks.select(
+        *SERIES_KEY,
+        F.col("oldest.price").alias("entry_price"),
+        F.col("oldest.point").alias("entry_point"),
+        F.col("oldest.last_update").alias("entry_last_update"),
     )
+
+
+def _latest_columns(top: DataFrame, zone: str) -> DataFrame:
     return top.select(
         "event_id",
         local_date("commence_time", zone).alias("game_date"),
@@ -86,9 +115,20 @@ def latest_quotes(quotes: DataFrame, zone: str = "America/New_York") -> DataFram
     )
 
 
+def latest_quotes(quotes: DataFrame, zone: str = "America/New_York") -> DataFrame:
+    """Newest quote of every price series, with the quote row's teams and local date.
+
+    The series key is compared exactly and NULL parts group together.  No
+    date filter: callers apply the slate after ranking, so an older quote of
+    a rescheduled game can never come back.
+    """
+    top = top_per_key(quotes, SERIES_KEY, ["last_update", "odds_record_id"], LATEST_PAYLOAD)
+    return _latest_columns(top, zone)
+
+
 def closing_quotes(quotes: DataFrame) -> DataFrame:
     """Closing-line proxy: the newest price and point of each series, in-play quotes included."""
-    top = top_per_key(quotes, SERIES_KEY, ["last_update", "odds_record_id"], ["price", "point", "last_update"])
+    top = top_per_key(quotes, SERIES_KEY, ["last_update", "odds_record_id"], EDGE_PAYLOAD)
     return top.select(
         *SERIES_KEY,
         F.col("price").alias("closing_price_proxy"),
@@ -99,9 +139,7 @@ def closing_quotes(quotes: DataFrame) -> DataFrame:
 
 def opening_quotes(quotes: DataFrame) -> DataFrame:
     """Entry-price proxy: the oldest price and point of each series (a NULL time ranks first)."""
-    top = top_per_key(
-        quotes, SERIES_KEY, ["last_update", "odds_record_id"], ["price", "point", "last_update"], newest=False
-    )
+    top = top_per_key(quotes, SERIES_KEY, ["last_update", "odds_record_id"], EDGE_PAYLOAD, newest=False)
     return top.select(
         *SERIES_KEY,
         F.col("price").alias("entry_price"),

@@ -57,6 +57,11 @@ def known_at(df: DataFrame, cutoff: dt.datetime) -> DataFrame:
     return df.filter(F.col("last_update").isNotNull() & (F.col("last_update") <= instant(cutoff)))
 
 
+def _semi_on_event(df: DataFrame, events: DataFrame) -> DataFrame:
+    keys = events.select(F.col("event_id").alias("_event"))
+    return df.join(keys, F.col("event_id").eqNullSafe(F.col("_event")), "left_semi")
+
+
 def backtest_suggestions(
     quotes: DataFrame,
     market_events: DataFrame,
@@ -69,17 +74,27 @@ def backtest_suggestions(
     The full-history closing line and results are the same sub-plan in every
     branch, so Spark computes their exchanges once and reuses them.
     """
-    closing = sn.closing_quotes(quotes)
     results = sn.game_results(scores)
-    graded = []
+    builds = []
     for cutoff in cutoffs:
         at = MarketSettings.at(cutoff) if settings is None else MarketSettings(
             as_of=parse_instant(cutoff), zone=settings.zone, slate_days=settings.slate_days,
             live_hours=settings.live_hours, uplifts=settings.uplifts, tiers=settings.tiers,
         )
-        q_c, s_c = known_at(quotes, cutoff), known_at(scores, cutoff)
-        build = MarketBuild(q_c, market_events, s_c, at)
-        evaluation = ev.bet_evaluation(build.bet_suggestions, sn.opening_quotes(q_c), closing, results)
+        builds.append(MarketBuild(known_at(quotes, cutoff), market_events, known_at(scores, cutoff), at))
+    # Suggestions of every cut-off lie on its active events, so the full-history
+    # closing line is only needed for the union of those events: one ranking,
+    # shared by every branch.
+    active = builds[0].active_events
+    for b in builds[1:]:
+        active = active.unionByName(b.active_events)
+    closing = sn.closing_quotes(_semi_on_event(quotes, active.distinct()))
+    graded = []
+    for cutoff, build in zip(cutoffs, builds):
+        # The opening line over the history known then: the cut-off's own active ranking.
+        evaluation = ev.bet_evaluation(
+            build.bet_suggestions, sn.opening_from_ranks(build.active_series), closing, results
+        )
         graded.append(evaluation.withColumn("cutoff", instant(cutoff)))
     allrows = graded[0]
     for g in graded[1:]:

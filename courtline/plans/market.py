@@ -1,10 +1,24 @@
 """Market-family build: wires tables to operators for one ``as_of``.
 
-``MarketBuild`` holds the lazily built intermediate DataFrames of one build
-(latest quotes, results, board, suggestions, evaluation).  Every property is
-a plan, not data; a caller that runs several actions over one build can call
-``persist_shared`` so the newest-quote ranking and the results are computed
-once and reused.
+``MarketBuild`` holds the lazily built intermediate DataFrames of one build.
+Every property is a plan, not data.
+
+Two rankings feed everything:
+
+* ``series`` ranks the newest and oldest quote of every series over all
+  history in one aggregate; the history-wide marts (latest, closing and
+  opening quotes, the market board, research signals) read it.
+* ``active_series`` ranks only the *active* events: those whose start (in
+  the quotes or the events table) falls on the slate, plus those quoted
+  within the live freshness window.  Slate marts, live metrics, suggestions
+  and their evaluation read it.  Restricting the input by event is exact,
+  because every series belongs to one event and its ranking only looks at
+  its own rows; at scale it turns a ranking of years of history into a
+  ranking of a few days.
+
+A caller that runs many actions over one build (the refresh cycle) calls
+``persist_shared`` and sets ``prune=False``, so the active ranking is cut
+from the persisted full ranking instead of being computed again.
 """
 
 from __future__ import annotations
@@ -12,16 +26,23 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from courtline.functions.timeutil import instant, local_date, on_slate
 from courtline.operators import evaluation as ev
 from courtline.operators import markets as mk
 from courtline.operators import signals as sg
 from courtline.operators import snapshots as sn
-from courtline.functions.timeutil import local_date, on_slate
 from courtline.settings import MarketSettings
 from courtline.sources.tables import Tables
 
 
+def _null_safe_semi(df: DataFrame, events: DataFrame) -> DataFrame:
+    keys = events.select(F.col("event_id").alias("_active_event"))
+    # Null-safe, so a series with no event id is kept exactly as the unpruned ranking would.
+    return df.join(keys, F.col("event_id").eqNullSafe(F.col("_active_event")), "left_semi")
+
+
 class MarketBuild:
     """Lazy market marts over three landed tables (quotes, events, scores)."""
 
@@ -31,55 +52,65 @@ class MarketBuild:
         market_events: DataFrame,
         scores: DataFrame,
         settings: MarketSettings,
+        prune: bool = True,
     ):
         self.quotes = quotes
         self.market_events = market_events
         self.scores = scores
         self.settings = settings
+        self.prune = prune
 
     @classmethod
     def from_tables(cls, spark: SparkSession, root: str, settings: MarketSettings) -> "MarketBuild":
         t = Tables(spark, root)
         return cls(t.quotes, t.market_events, t.scores, settings)
 
-    # Snapshots ---------------------------------------------------------
+    # Rankings ------------------------------------------------------------
     @cached_property
-    def latest_quotes(self) -> DataFrame:
-        return sn.latest_quotes(self.quotes, self.settings.zone)
+    def series(self) -> DataFrame:
+        return sn.series_ranks(self.quotes)
 
     @cached_property
-    def closing_quotes(self) -> DataFrame:
-        return sn.closing_quotes(self.quotes)
+    def active_events(self) -> DataFrame:
+        """Events a slate or live mart can show: started on the slate, or quoted in the live window."""
+        s, zone = self.settings, self.settings.zone
+        fresh_after = instant(s.as_of_utc) - F.expr(f"INTERVAL {s.live_hours + 1} HOURS")
+        from_quotes = self.quotes.filter(
+            on_slate(local_date("commence_time", zone), s) | (F.col("last_update") > fresh_after)
+        ).select("event_id")
+        from_events = self.market_events.filter(on_slate(local_date("commence_time", zone), s)).select("event_id")
+        return from_quotes.unionByName(from_events).distinct()
 
     @cached_property
-    def opening_quotes(self) -> DataFrame:
-        return sn.opening_quotes(self.quotes)
+    def active_series(self) -> DataFrame:
+        if self.prune:
+            return sn.series_ranks(_null_safe_semi(self.quotes, self.active_events))
+        return _null_safe_semi(self.series, self.active_events)
 
     @cached_property
-    def game_results(self) -> DataFrame:
-        return sn.game_results(self.scores)
+    def latest_quotes(self) -> DataFrame:
+        return sn.latest_from_ranks(self.series, self.settings.zone)
 
-    # Slate pruning -------------------------------------------------------
     @cached_property
-    def slate_events(self) -> DataFrame:
-        """Events with at least one quote whose local start date is on the slate.
+    def closing_quotes(self) -> DataFrame:
+        return sn.closing_from_ranks(self.series)
 
-        A series' latest quote is one of its rows, so only these events can
-        have a latest quote on the slate.  The set is small (one slate's
-        events) and Spark broadcasts it once its measured size allows.
-        """
-        starts = self.quotes.select("event_id", local_date("commence_time", self.settings.zone).alias("d"))
-        return starts.filter(on_slate("d", self.settings)).select("event_id").distinct()
+    @cached_property
+    def opening_quotes(self) -> DataFrame:
+        return sn.opening_from_ranks(self.series)
 
     @cached_property
-    def slate_history(self) -> DataFrame:
-        """Every quote of the slate's events: what the slate marts rank, instead of all history."""
-        return self.quotes.join(self.slate_events, "event_id", "left_semi")
+    def active_latest_quotes(self) -> DataFrame:
+        return sn.latest_from_ranks(self.active_series, self.settings.zone)
 
     @cached_property
     def slate_latest_quotes(self) -> DataFrame:
-        """Latest quotes on the slate; equal to filtering ``latest_quotes`` but ranks only slate events."""
-        return mk.slate_quotes(sn.latest_quotes(self.slate_history, self.settings.zone), self.settings)
+        """Latest quotes on the slate (equal to filtering ``latest_quotes``, ranked over active events only)."""
+        return mk.slate_quotes(self.active_latest_quotes, self.settings)
+
+    @cached_property
+    def game_results(self) -> DataFrame:
+        return sn.game_results(self.scores)
 
     # Market state --------------------------------------------------------
     @cached_property
@@ -88,11 +119,21 @@ class MarketBuild:
 
     @cached_property
     def market_board(self) -> DataFrame:
-        return mk.market_board(self.event_dimension, self.game_results, self.quotes, self.settings)
+        """The board over every event on record."""
+        return mk.market_board(self.event_dimension, self.game_results, self.latest_quotes, self.settings)
+
+    @cached_property
+    def active_board(self) -> DataFrame:
+        """Board rows of the active events: every slate, live or just-finished row of the full board."""
+        return mk.market_board(self.event_dimension, self.game_results, self.active_latest_quotes, self.settings)
 
     @cached_property
     def live_game_metrics(self) -> DataFrame:
-        return mk.live_game_metrics(self.market_board, self.settings)
+        return mk.live_game_metrics(self.active_board, self.settings)
+
+    @cached_property
+    def market_state_mix(self) -> DataFrame:
+        return mk.market_state_mix(self.active_board, self.settings)
 
     @cached_property
     def best_price_by_outcome(self) -> DataFrame:
@@ -101,7 +142,7 @@ class MarketBuild:
     # Signals -------------------------------------------------------------
     @cached_property
     def bet_suggestions(self) -> DataFrame:
-        return sg.bet_suggestions(self.slate_latest_quotes, self.market_board, self.settings)
+        return sg.bet_suggestions(self.slate_latest_quotes, self.active_board, self.settings)
 
     @cached_property
     def suggestion_board(self) -> DataFrame:
@@ -114,11 +155,13 @@ class MarketBuild:
     # Evaluation ----------------------------------------------------------
     @cached_property
     def bet_evaluation(self) -> DataFrame:
-        # Suggestions are on slate events only, and the series key holds the
-        # event, so the opening and closing lines of the slate's history suffice.
-        history = self.slate_history
+        # Suggestions are on active events only and the series key holds the
+        # event, so the active ranking carries their opening and closing lines.
         return ev.bet_evaluation(
-            self.bet_suggestions, sn.opening_quotes(history), sn.closing_quotes(history), self.game_results
+            self.bet_suggestions,
+            sn.opening_from_ranks(self.active_series),
+            sn.closing_from_ranks(self.active_series),
+            self.game_results,
         )
 
     @cached_property
@@ -129,6 +172,10 @@ class MarketBuild:
     def platform_kpis(self) -> DataFrame:
         return ev.platform_kpis(self.slate_latest_quotes, self.bet_suggestions, self.bet_evaluation, self.settings)
 
+    # Caching -------------------------------------------------------------
+    def _shared(self) -> list[DataFrame]:
+        return [self.series, self.game_results, self.active_series]
+
     def persist_shared(self) -> "MarketBuild":
         """Keep the rankings every mart reads in memory (spilling to disk) for several actions."""
         from pyspark import StorageLevel
@@ -137,9 +184,6 @@ class MarketBuild:
             df.persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
-    def _shared(self) -> list[DataFrame]:
-        return [self.latest_quotes, self.closing_quotes, self.game_results, self.slate_history, self.market_board]
-
     def unpersist_shared(self) -> None:
         for df in self._shared():
             df.unpersist()

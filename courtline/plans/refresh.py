@@ -56,7 +56,6 @@ def fold_polls(
 
 def live_marts(build: MarketBuild) -> dict[str, DataFrame]:
     """The marts and reports the live refresh renews."""
-    s = build.settings
     return {
         "event_dimension": build.event_dimension,
         "quote_history": build.quotes.drop("created_at").withColumn("update_day", utc_date("last_update")),
@@ -67,7 +66,7 @@ def live_marts(build: MarketBuild) -> dict[str, DataFrame]:
         "market_board": build.market_board,
         "best_price_by_outcome": build.best_price_by_outcome,
         "price_gap_by_market": mk.price_gap_by_market(build.best_price_by_outcome),
-        "market_state_mix": mk.market_state_mix(build.market_board, s),
+        "market_state_mix": build.market_state_mix,
         "live_game_metrics": build.live_game_metrics,
         "bet_suggestions": build.bet_suggestions,
         "suggestion_board": build.suggestion_board,
@@ -127,7 +126,9 @@ def refresh_cycle(
         folder = replace_table(spark, df, store, name)
         published.append((name, folder))
     landed = {name: read_store_table(spark, store, name, TABLE_SCHEMAS[name]) for name in folded}
-    build = MarketBuild(landed["quotes"], landed["market_events"], landed["scores"], MarketSettings.at(as_of))
+    build = MarketBuild(
+        landed["quotes"], landed["market_events"], landed["scores"], MarketSettings.at(as_of), prune=False
+    )
     build.persist_shared()
     marts = manual_marts(build) if manual else live_marts(build)
     # Marts are independent Spark jobs over the same cached rankings; submitting
