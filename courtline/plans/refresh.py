@@ -32,6 +32,7 @@ from courtline.operators import markets as mk
 from courtline.operators import signals as sg
 from courtline.plans import reports
 from courtline.plans.landing import fold_event_listings, fold_score_polls, new_quote_rows
+from courtline.streaming.ingest import is_directory
 from courtline.plans.market import MarketBuild
 from courtline.plans.store import read_store_table, replace_table
 from courtline.settings import MarketSettings
@@ -54,11 +55,44 @@ def fold_polls(
     }
 
 
+QUOTE_HISTORY = "quote_history"
+
+
+def quote_history_path(store: str) -> str:
+    return os.path.join(store, QUOTE_HISTORY)
+
+
+def append_quote_polls(
+    spark: SparkSession, store: str, seed_quotes: DataFrame, event_listings: DataFrame, odds_documents: DataFrame
+) -> DataFrame:
+    """Append the polls' unseen snapshots to the store's quote history; returns the history.
+
+    The history is the landed quotes table kept append-only, partitioned by
+    UTC day of ``last_update`` (seeded once from ``seed_quotes``).  Only the
+    new rows are written each cycle, and the anti-join reads only the day
+    folders the polls touch.  A retried cycle finds its own earlier append
+    and adds nothing.
+    """
+    path = quote_history_path(store)
+    if not is_directory(spark, path):
+        seeded = seed_quotes.withColumn("update_day", utc_date("last_update"))
+        seeded.repartitionByRange("update_day").write.partitionBy("update_day").parquet(path)
+    history = spark.read.schema(TABLE_SCHEMAS["quotes"] + ", update_day date").parquet(path)
+    added = new_quote_rows(history, odds_documents, event_listings, quote_day=F.col("update_day"))
+    (
+        added.withColumn("update_day", utc_date("last_update"))
+        .repartition("update_day")
+        .write.mode("append")
+        .partitionBy("update_day")
+        .parquet(path)
+    )
+    return spark.read.schema(TABLE_SCHEMAS["quotes"] + ", update_day date").parquet(path).drop("update_day")
+
+
 def live_marts(build: MarketBuild) -> dict[str, DataFrame]:
     """The marts and reports the live refresh renews."""
     return {
         "event_dimension": build.event_dimension,
-        "quote_history": build.quotes.drop("created_at").withColumn("update_day", utc_date("last_update")),
         "score_history": build.scores.drop("created_at").withColumn("update_day", utc_date("last_update")),
         "latest_quotes": build.latest_quotes,
         "closing_quotes": build.closing_quotes,
@@ -107,25 +141,27 @@ def refresh_cycle(
     polls: dict[str, DataFrame],
     as_of: dt.datetime,
     manual: bool = False,
-    parallel_writes: int = 4,
+    parallel_writes: int = 8,
 ) -> DataFrame:
     """Fold ``polls`` into ``tables``, rebuild the marts at ``as_of`` and publish all to ``store``.
 
     Returns one row per published table: its name, rows written and version folder.
     """
-    folded = fold_polls(
-        tables["market_events"],
-        tables["quotes"],
-        tables["scores"],
-        polls["event_listings"],
-        polls["odds_documents"],
-        polls["score_documents"],
-    )
+    folded = {
+        "market_events": fold_event_listings(tables["market_events"], polls["event_listings"]),
+        "scores": fold_score_polls(tables["scores"], polls["score_documents"]),
+    }
     published = []
     for name, df in folded.items():
         folder = replace_table(spark, df, store, name)
         published.append((name, folder))
     landed = {name: read_store_table(spark, store, name, TABLE_SCHEMAS[name]) for name in folded}
+    # Quotes are insert-if-absent: append the new snapshots to the history,
+    # which doubles as the quote-history mart, instead of copying the table.
+    landed["quotes"] = append_quote_polls(
+        spark, store, tables["quotes"], polls["event_listings"], polls["odds_documents"]
+    )
+    published.append((QUOTE_HISTORY, quote_history_path(store)))
     build = MarketBuild(
         landed["quotes"], landed["market_events"], landed["scores"], MarketSettings.at(as_of), prune=False
     )
