@@ -461,3 +461,9 @@ def manual_market_refresh(spark: SparkSession, root: str, as_of: str | None = No
 def open_to_close_movement(spark: SparkSession, root: str) -> DataFrame:
     """Opening versus closing price of every series, with snapshots and price moves."""
     return sn.open_to_close_movement(read_table(spark, root, "quotes"))
+
+
+def quote_staleness_by_book(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Per book and market: slate series whose latest price is older than the live freshness limit."""
+    b = _build(spark, root, as_of)
+    return mk.quote_staleness_by_book(b.slate_latest_quotes, b.settings)

@@ -299,3 +299,20 @@ def book_coverage_by_event(latest: DataFrame, settings: MarketSettings) -> DataF
         "newest_update",
         "oldest_update",
     )
+
+
+def quote_staleness_by_book(latest: DataFrame, settings: MarketSettings) -> DataFrame:
+    """Per book and market on the slate: series quoted, how many have a stale latest price, and the share.
+
+    A latest price is stale when it has no update time or is older than
+    ``live_hours`` before ``as_of``; a book whose share climbs has stopped
+    updating its lines.
+    """
+    cutoff = instant(settings.as_of_utc) - F.expr(f"INTERVAL {settings.live_hours} HOURS")
+    stale = F.col("last_update").isNull() | (F.col("last_update") < cutoff)
+    return slate_quotes(latest, settings).groupBy("bookmaker_title", "market_key").agg(
+        F.count(F.lit(1)).alias("series_count"),
+        F.sum(stale.cast("bigint")).alias("stale_series"),
+        F.round(F.sum(stale.cast("double")) / F.count(F.lit(1)), 4).alias("stale_share"),
+        F.max("last_update").alias("newest_update"),
+    )
