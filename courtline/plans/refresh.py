@@ -192,14 +192,17 @@ def start_live_refresh(
     polls_root: str,
     checkpoint: str,
     as_of_of_batch=None,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ):
     """Run ``refresh_cycle`` every minute for each new batch of odds polls under ``polls_root``.
 
     Listing and score polls of the same ``poll_id`` are read from their own
-    folders under ``polls_root``.  The landed tables are read from the store
-    once published there, else from ``tables_root``.  ``as_of_of_batch``
-    maps a batch to its reporting instant (default: the batch's newest
-    ``fetched_at``).
+    folders under ``polls_root``; each poll's odds documents must arrive in
+    one file.  The landed tables are read from the store once published
+    there, else from ``tables_root``.  ``as_of_of_batch`` maps a batch to its
+    reporting instant (default: the batch's newest ``fetched_at``).
+    ``trigger`` defaults to a one-minute processing-time trigger.
     """
     from courtline.sources.tables import read_table
     from courtline.streaming.quotes import odds_poll_stream
@@ -216,6 +219,9 @@ def start_live_refresh(
         listings = read_table(spark, polls_root, "event_listings").join(polls_ids, "poll_id", "left_semi")
         score_docs = read_table(spark, polls_root, "score_documents").join(polls_ids, "poll_id", "left_semi")
         newest = odds.agg(F.max("fetched_at")).first()[0]
+        if newest is None:
+            odds.unpersist()
+            return
         as_of = as_of_of_batch(batch_id) if as_of_of_batch else dt.datetime.fromtimestamp(newest.timestamp(), dt.timezone.utc)
         refresh_cycle(
             spark,
@@ -227,9 +233,9 @@ def start_live_refresh(
         odds.unpersist()
 
     return (
-        odds_poll_stream(spark, os.path.join(polls_root, "odds_documents.parquet"))
+        odds_poll_stream(spark, os.path.join(polls_root, "odds_documents.parquet"), max_files_per_trigger)
         .writeStream.foreachBatch(cycle)
         .option("checkpointLocation", checkpoint)
-        .trigger(processingTime="1 minute")
+        .trigger(**(trigger or {"processingTime": "1 minute"}))
         .start()
     )
