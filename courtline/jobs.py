@@ -52,14 +52,17 @@ def latest_quotes(spark: SparkSession, root: str, as_of: str | None = None) -> D
 
 
 def closing_quotes(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Closing-line proxy: newest price, point and time of every price series."""
     return _build(spark, root, as_of).closing_quotes
 
 
 def opening_quotes(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Entry-price proxy: oldest price, point and time of every price series."""
     return _build(spark, root, as_of).opening_quotes
 
 
 def game_results(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Latest score per event and the side currently ahead, or push."""
     return _build(spark, root, as_of).game_results
 
 
@@ -75,6 +78,7 @@ def event_dimension(spark: SparkSession, root: str, as_of: str | None = None) ->
 
 
 def market_board(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Per event, book and outcome with a moneyline quote: latest price, latest score and game state."""
     return _build(spark, root, as_of).market_board
 
 
@@ -87,6 +91,7 @@ def live_game_metrics(spark: SparkSession, root: str, as_of: str | None = None)
 
 
 def market_state_mix(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Distinct slate games per board state (pregame, live, final), busiest first."""
     return _build(spark, root, as_of).market_state_mix
 
 
@@ -103,24 +108,29 @@ def best_price_by_outcome(spark: SparkSession, root: str, as_of: str | None = No
 
 
 def price_gap_by_market(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Per market on the slate: outcomes priced, mean and largest probability gap across books."""
     return mk.price_gap_by_market(_build(spark, root, as_of).best_price_by_outcome)
 
 
 def consensus_probability_by_outcome(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Cross-book mean, spread and range of implied probability per slate outcome."""
     b = _build(spark, root, as_of)
     return mk.consensus_probability_by_outcome(b.slate_latest_quotes, b.settings)
 
 
 def cross_book_arbitrage(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Slate moneylines whose best prices across books imply less than certainty."""
     return mk.cross_book_arbitrage(_build(spark, root, as_of).best_price_by_outcome)
 
 
 def book_margin_by_market(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Overround per book and market from the latest two-way slate prices."""
     b = _build(spark, root, as_of)
     return mk.book_margin_by_market(b.slate_latest_quotes, b.settings)
 
 
 def book_coverage_by_event(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Books quoting each slate event and market, and how fresh their prices are."""
     b = _build(spark, root, as_of)
     return mk.book_coverage_by_event(b.slate_latest_quotes, b.settings)
 
@@ -153,18 +163,22 @@ def suggestion_board(spark: SparkSession, root: str, as_of: str | None = None) -
 
 
 def bookmaker_opportunities(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Per book: distinct high or medium confidence opportunities, mean value and edge."""
     return sg.bookmaker_opportunities(_build(spark, root, as_of).suggestion_board)
 
 
 def signals_by_confidence(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Distinct (event, outcome) signals per confidence tier and market."""
     return sg.signals_by_confidence(_build(spark, root, as_of).suggestion_board)
 
 
 def research_signals(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Per event and board state: price extremes, result, suggestion stats and research labels."""
     return _build(spark, root, as_of).research_signals
 
 
 def research_board(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Research report: every event-state row, strongest expected value first."""
     return sg.research_board(_build(spark, root, as_of).research_signals)
 
 
@@ -184,26 +198,32 @@ def bet_evaluation(spark: SparkSession, root: str, as_of: str | None = None) ->
 
 
 def clv_kpis(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """One-row closing-line summary of the suggestions."""
     return ev.clv_kpis(_build(spark, root, as_of).bet_evaluation)
 
 
 def clv_by_tier_and_market(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Closing-line performance per confidence tier and market."""
     return _build(spark, root, as_of).clv_by_tier_and_market
 
 
 def clv_by_bookmaker(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Closing-line performance per book."""
     return ev.clv_by_bookmaker(_build(spark, root, as_of).bet_evaluation)
 
 
 def clv_trend(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Daily share (0-100) of suggestions that beat the closing line."""
     return ev.clv_trend(_build(spark, root, as_of).bet_evaluation)
 
 
 def suggestion_performance(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Per date, state and tier: counts, win rate, beat share, mean edge and value."""
     return ev.suggestion_performance(_build(spark, root, as_of).bet_evaluation)
 
 
 def platform_kpis(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """One-row platform summary for the slate: games, books, suggestions, results, beat share."""
     return _build(spark, root, as_of).platform_kpis
 
 
@@ -211,26 +231,32 @@ def platform_kpis(spark: SparkSession, root: str, as_of: str | None = None) -> D
 
 
 def top_price_gaps(spark: SparkSession, root: str, as_of: str | None = None, n: int | None = None) -> DataFrame:
+    """Report: the ``n`` slate outcomes with the widest probability gap across books."""
     return reports.top_price_gaps(_build(spark, root, as_of).best_price_by_outcome, n)
 
 
 def top_suggestions(spark: SparkSession, root: str, as_of: str | None = None, n: int | None = None) -> DataFrame:
+    """Report: the ``n`` strongest suggestions by expected value, then edge."""
     return reports.top_suggestions(_build(spark, root, as_of).suggestion_board, n)
 
 
 def top_live_games(spark: SparkSession, root: str, as_of: str | None = None, n: int | None = None) -> DataFrame:
+    """Report: the ``n`` most recently priced live or just-finished board rows."""
     return reports.top_live_games(_build(spark, root, as_of).live_game_metrics, n)
 
 
 def top_bookmakers(spark: SparkSession, root: str, as_of: str | None = None, n: int | None = None) -> DataFrame:
+    """Report: the ``n`` books with the most high or medium confidence opportunities."""
     return reports.top_bookmakers(sg.bookmaker_opportunities(_build(spark, root, as_of).suggestion_board), n)
 
 
 def top_clv_segments(spark: SparkSession, root: str, as_of: str | None = None, n: int | None = None) -> DataFrame:
+    """Report: the ``n`` tier and market segments with the highest beat-close share."""
     return reports.top_clv_segments(_build(spark, root, as_of).clv_by_tier_and_market, n)
 
 
 def kpi_report(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Report: the platform summary without wins, losses and the beat-close count."""
     return reports.kpi_report(_build(spark, root, as_of).platform_kpis)
 
 
@@ -256,62 +282,77 @@ def _games(spark: SparkSession, root: str) -> DataFrame:
 
 
 def game_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Every game of the wager family without its landing time."""
     return wg.game_dimension(_games(spark, root))
 
 
 def game_dimension_labeled(spark: SparkSession, root: str) -> DataFrame:
+    """Games with a home-vs-away matchup label."""
     return wg.game_dimension_labeled(_games(spark, root))
 
 
 def bets_with_games(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed bet with its game's date and teams; bets on unknown games kept."""
     return wg.bets_with_games(_bets(spark, root), _games(spark, root))
 
 
 def ticks_with_games(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed odds tick with its game's date and teams; ticks of unknown games kept."""
     return wg.ticks_with_games(_odds_ticks(spark, root), _games(spark, root))
 
 
 def betting_activity_by_game(spark: SparkSession, root: str) -> DataFrame:
+    """Per game: bets, distinct bettors, total and mean stake, potential profit."""
     return wg.betting_activity_by_game(bets_with_games(spark, root))
 
 
 def bet_timing_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Bets, handle and mean stake, live versus pregame by each game's current status."""
     return wg.bet_timing_mix(bets_with_games(spark, root), _games(spark, root))
 
 
 def handle_by_market_type(spark: SparkSession, root: str) -> DataFrame:
+    """Bets, handle and mean stake per wager market type."""
     return wg.handle_by_market_type(bets_with_games(spark, root))
 
 
 def odds_range_by_game(spark: SparkSession, root: str) -> DataFrame:
+    """Per game: range of home and away odds across books and markets, and update count."""
     return wg.odds_range_by_game(ticks_with_games(spark, root))
 
 
 def latest_tick_by_game(spark: SparkSession, root: str) -> DataFrame:
+    """Newest odds tick per game with the game's date, teams, status and matchup."""
     return wg.latest_tick_by_game(_odds_ticks(spark, root), _games(spark, root))
 
 
 def bettor_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per bettor: bets, distinct games, stake, potential profit, first and last bet."""
     return wg.bettor_summary(bets_with_games(spark, root))
 
 
 def bets_on_unknown_games(spark: SparkSession, root: str) -> DataFrame:
+    """Landed bets whose game is missing from games, for reconciliation."""
     return wg.bets_on_unknown_games(_bets(spark, root), _games(spark, root))
 
 
 def approx_distinct_bettors_by_game(spark: SparkSession, root: str) -> DataFrame:
+    """Exact bets and sketched distinct bettors per game."""
     return wg.approx_distinct_bettors_by_game(bets_with_games(spark, root))
 
 
 def approx_daily_active_bettors(spark: SparkSession, root: str) -> DataFrame:
+    """Exact bets and sketched distinct bettors per UTC day of bet time."""
     return wg.approx_daily_active_bettors(_bets(spark, root))
 
 
 def stake_percentiles_by_market(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 90th and 99th percentile stake per market type (rank error 0.01%)."""
     return wg.stake_percentiles_by_market(_bets(spark, root))
 
 
 def game_tick_board(spark: SparkSession, root: str) -> DataFrame:
+    """Current status and score per game from its newest game tick."""
     return wg.game_tick_board(_game_ticks(spark, root), _games(spark, root))
 
 
@@ -330,15 +371,18 @@ def stream_reject_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_quote_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots per UTC day and book: rows, events, late landings, largest landing lag."""
     return mon.daily_quote_volume(read_table(spark, root, "quotes"))
 
 
 def feed_freshness(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Per source table: rows, newest observation and its age at ``as_of``."""
     tables = {name: read_table(spark, root, name) for name in mon.FRESHNESS_COLUMNS}
     return mon.feed_freshness(tables, parse_instant(as_of or DEFAULT_AS_OF))
 
 
 def rescheduled_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events whose start time differs across events, quotes and listings."""
     return mon.rescheduled_events(
         read_table(spark, root, "market_events"), read_table(spark, root, "quotes"),
         read_table(spark, root, "event_listings"),
@@ -346,6 +390,7 @@ def rescheduled_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def team_spelling_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Quote team names that differ from the event's, per event, side and spelling."""
     return mon.team_spelling_conflicts(read_table(spark, root, "quotes"), read_table(spark, root, "market_events"))
 
 
@@ -353,11 +398,13 @@ def team_spelling_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def team_elo_ratings(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Elo rating, games, wins and losses of every team over the decided games."""
     b = _build(spark, root, as_of)
     return rt.team_elo_ratings(b.game_results, b.market_events)
 
 
 def calibrated_win_probability(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Logistic fit of home-win probability on closing moneyline consensus."""
     b = _build(spark, root, as_of)
     return rt.calibrated_win_probability(b.closing_quotes, b.game_results)
 
