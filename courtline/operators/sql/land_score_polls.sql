@@ -3,7 +3,7 @@
 SELECT * REPLACE (timezone('UTC', commence_time) AS commence_time, timezone('UTC', last_update) AS last_update, timezone('UTC', created_at) AS created_at)
 FROM (
     WITH docs AS (
-        SELECT id || '_' || CASE WHEN last_update IS NULL OR last_update = '' THEN 'no_update' ELSE last_update END AS score_record_id,
+        SELECT coalesce(id, 'None') || '_' || CASE WHEN last_update IS NULL OR last_update = '' THEN 'no_update' ELSE last_update END AS score_record_id,
                id AS event_id, sport_key, sport_title, TRY_CAST(CASE WHEN regexp_matches(commence_time, '(Z|[+-][0-9][0-9]:?[0-9][0-9])$') THEN commence_time ELSE commence_time || 'Z' END AS TIMESTAMPTZ) AS commence_time, completed, home_team, away_team,
                CASE WHEN regexp_full_match(list_filter(scores, lambda s: s.name = home_team)[1].score, '-?[0-9]+')
                     THEN TRY_CAST(list_filter(scores, lambda s: s.name = home_team)[1].score AS BIGINT) END AS home_score,

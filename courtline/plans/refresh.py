@@ -31,7 +31,7 @@ from courtline.operators import evaluation as ev
 from courtline.operators import markets as mk
 from courtline.operators import signals as sg
 from courtline.plans import reports
-from courtline.plans.landing import fold_event_listings, fold_score_polls, new_quote_rows
+from courtline.plans.landing import fold_event_listings, fold_score_polls, new_quote_rows, record_day_mismatch
 from courtline.streaming.ingest import is_directory
 from courtline.plans.market import MarketBuild
 from courtline.plans.store import read_store_table, replace_table
@@ -74,19 +74,23 @@ def append_quote_polls(
     and adds nothing.
     """
     path = quote_history_path(store)
+    schema = TABLE_SCHEMAS["quotes"] + ", id_day_mismatch boolean, update_day date"
     if not is_directory(spark, path):
-        seeded = seed_quotes.withColumn("update_day", utc_date("last_update"))
+        seeded = seed_quotes.withColumn("id_day_mismatch", record_day_mismatch()).withColumn(
+            "update_day", utc_date("last_update")
+        )
         seeded.repartitionByRange("update_day").write.partitionBy("update_day").parquet(path)
-    history = spark.read.schema(TABLE_SCHEMAS["quotes"] + ", update_day date").parquet(path)
+    history = spark.read.schema(schema).parquet(path)
     added = new_quote_rows(history, odds_documents, event_listings, quote_day=F.col("update_day"))
     (
-        added.withColumn("update_day", utc_date("last_update"))
+        added.withColumn("id_day_mismatch", record_day_mismatch())
+        .withColumn("update_day", utc_date("last_update"))
         .repartition("update_day")
         .write.mode("append")
         .partitionBy("update_day")
         .parquet(path)
     )
-    return spark.read.schema(TABLE_SCHEMAS["quotes"] + ", update_day date").parquet(path).drop("update_day")
+    return spark.read.schema(schema).parquet(path).drop("update_day", "id_day_mismatch")
 
 
 def live_marts(build: MarketBuild) -> dict[str, DataFrame]:

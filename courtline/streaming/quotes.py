@@ -9,7 +9,8 @@ Layout under ``base``::
 Each micro-batch chooses every poll's response, flattens it and keeps the
 snapshots whose record id history lacks.  A record id embeds its update
 time, so the anti-join also matches on ``update_day`` and reads only the
-days the batch touches.  The batch's new rows are appended to history
+days the batch touches (rows whose stored day disagrees with their id are
+flagged and checked separately).  The batch's new rows are appended to history
 (tagged with the batch id, so a replayed batch sees its own earlier append
 and does not repeat it) and their newest row per series is written to
 ``latest``.  "Newest" is ``max(struct(last_update, record_id, ...))``, which
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.timeutil import utc_date
 from courtline.operators.snapshots import SERIES_KEY, latest_quotes
-from courtline.operators.upserts import new_rows
+from courtline.plans.landing import new_quote_rows, record_day_mismatch
 from courtline.sources import feeds
 from courtline.sources.schemas import TABLE_SCHEMAS
 from courtline.streaming.ingest import is_directory, file_stream
@@ -61,8 +62,10 @@ class QuoteStreamJob:
         """Seed history and the latest prices from already landed quotes (once per folder)."""
         if is_directory(self.spark, self.history_path):
             return self
-        seeded = quotes.withColumn("update_day", utc_date("last_update")).withColumn(
-            "landed_batch", F.lit(None).cast("bigint")
+        seeded = (
+            quotes.withColumn("id_day_mismatch", record_day_mismatch())
+            .withColumn("update_day", utc_date("last_update"))
+            .withColumn("landed_batch", F.lit(None).cast("bigint"))
         )
         seeded.repartition("update_day").write.partitionBy("update_day").parquet(self.history_path)
         _series_max(quotes).write.mode("overwrite").parquet(os.path.join(self.latest_path, "batch_id=-1"))
@@ -81,19 +84,13 @@ class QuoteStreamJob:
     def _fold(self, documents: DataFrame, batch_id: int) -> None:
         history = self.spark.read.parquet(self.history_path)
         earlier = history.filter(F.col("landed_batch").isNull() | (F.col("landed_batch") < batch_id))
-        chosen = feeds.choose_quote_feed(documents, self.listings)
-        added = new_rows(
-            earlier,
-            feeds.flatten_quotes(chosen),
-            ["odds_record_id"],
-            feeds.QUOTE_COLUMNS[1:],
-            prune=[(utc_date(F.col("b.last_update")), F.col("update_day"))],
-        ).persist()
+        added = new_quote_rows(earlier, documents, self.listings, quote_day=F.col("update_day")).persist()
         _series_max(added).write.mode("overwrite").parquet(os.path.join(self.latest_path, f"batch_id={batch_id}"))
         already = history.filter(F.col("landed_batch") == batch_id).limit(1).count() > 0
         if not already:
             (
-                added.withColumn("update_day", utc_date("last_update"))
+                added.withColumn("id_day_mismatch", record_day_mismatch())
+                .withColumn("update_day", utc_date("last_update"))
                 .withColumn("landed_batch", F.lit(batch_id).cast("bigint"))
                 .repartition("update_day")
                 .write.mode("append")
