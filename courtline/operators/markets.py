@@ -273,12 +273,14 @@ def book_margin_by_market(latest: DataFrame, settings: MarketSettings) -> DataFr
 def book_coverage_by_event(latest: DataFrame, settings: MarketSettings) -> DataFrame:
     """Books quoting each slate event and market, and how fresh their newest price is."""
     rows = slate_quotes(latest, settings)
-    # Newest row first (NULL time last), ties to the smallest book, NULL first.
+    # Newest row first (NULL time last), ties to the smallest book, then the
+    # smallest outcome (a book's outcomes share one update time), NULL first.
     newest_row = F.min(
         F.struct(
             F.col("last_update").isNull().alias("no_time"),
             (-F.unix_micros("last_update")).alias("neg_time"),
             F.col("bookmaker_title").alias("book"),
+            F.col("outcome_name").alias("outcome"),
             F.col("game_date").alias("game_date"),
             F.col("matchup").alias("matchup"),
         )

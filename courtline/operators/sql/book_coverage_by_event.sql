@@ -30,7 +30,8 @@ FROM (
         SELECT * FROM (
             SELECT event_id, market_key, game_date, matchup, row_number() OVER (
                        PARTITION BY event_id, market_key
-                       ORDER BY last_update DESC NULLS LAST, bookmaker_title ASC NULLS FIRST) AS rn
+                       ORDER BY last_update DESC NULLS LAST, bookmaker_title ASC NULLS FIRST,
+                                outcome_name ASC NULLS FIRST) AS rn
             FROM slate
         ) WHERE rn = 1
     ) n ON n.event_id IS NOT DISTINCT FROM s.event_id AND n.market_key IS NOT DISTINCT FROM s.market_key
