@@ -74,6 +74,16 @@ def series_ranks(quotes: DataFrame) -> DataFrame:
     return quotes.groupBy(*SERIES_KEY).agg(newest.alias("newest"), oldest.alias("oldest"))
 
 
+def merge_series_ranks(ranks: DataFrame) -> DataFrame:
+    """Combine several ``series_ranks`` outputs (e.g. a base and later deltas) into one row per series.
+
+    ``max`` of the newest structs and ``min`` of the oldest are associative
+    and idempotent, so deltas can be folded in any order, and a delta folded
+    twice changes nothing.
+    """
+    return ranks.groupBy(*SERIES_KEY).agg(F.max("newest").alias("newest"), F.min("oldest").alias("oldest"))
+
+
 def latest_from_ranks(ranks: DataFrame, zone: str = "America/New_York") -> DataFrame:
     """Latest quote per series (see ``latest_quotes``) from ``series_ranks`` output."""
     top = ranks.select(*SERIES_KEY, *[F.col(f"newest.{c}").alias(c) for c in LATEST_PAYLOAD])

@@ -18,7 +18,9 @@ Two rankings feed everything:
 
 A caller that runs many actions over one build (the refresh cycle) calls
 ``persist_shared`` and sets ``prune=False``, so the active ranking is cut
-from the persisted full ranking instead of being computed again.
+from the persisted full ranking instead of being computed again; it may
+also pass ``series``, a full ranking it keeps current itself by folding in
+only new snapshots, so no pass over the quote history is needed at all.
 """
 
 from __future__ import annotations
@@ -53,12 +55,14 @@ class MarketBuild:
         scores: DataFrame,
         settings: MarketSettings,
         prune: bool = True,
+        series: DataFrame | None = None,
     ):
         self.quotes = quotes
         self.market_events = market_events
         self.scores = scores
         self.settings = settings
         self.prune = prune
+        self._given_series = series
 
     @classmethod
     def from_tables(cls, spark: SparkSession, root: str, settings: MarketSettings) -> "MarketBuild":
@@ -68,16 +72,26 @@ class MarketBuild:
     # Rankings ------------------------------------------------------------
     @cached_property
     def series(self) -> DataFrame:
+        """Newest and oldest quote per series: given (kept current by the caller) or ranked here."""
+        if self._given_series is not None:
+            return self._given_series
         return sn.series_ranks(self.quotes)
 
     @cached_property
     def active_events(self) -> DataFrame:
-        """Events a slate or live mart can show: started on the slate, or quoted in the live window."""
+        """Events a slate or live mart can show: started on the slate, or quoted in the live window.
+
+        Without pruning, the events are read off the full ranking (a series'
+        newest row decides whether it is on the slate or fresh), which needs
+        no pass over the quote history.
+        """
         s, zone = self.settings, self.settings.zone
         fresh_after = instant(s.as_of_utc) - F.expr(f"INTERVAL {s.live_hours + 1} HOURS")
-        from_quotes = self.quotes.filter(
-            on_slate(local_date("commence_time", zone), s) | (F.col("last_update") > fresh_after)
-        ).select("event_id")
+        if self.prune:
+            start, updated, rows = F.col("commence_time"), F.col("last_update"), self.quotes
+        else:
+            start, updated, rows = F.col("newest.commence_time"), F.col("newest.last_update"), self.series
+        from_quotes = rows.filter(on_slate(local_date(start, zone), s) | (updated > fresh_after)).select("event_id")
         from_events = self.market_events.filter(on_slate(local_date("commence_time", zone), s)).select("event_id")
         return from_quotes.unionByName(from_events).distinct()
 

@@ -4,10 +4,11 @@ One refresh cycle:
 
 1. fold event listings, odds polls and score polls into new versions of the
    events, quotes and scores tables (upserts write whole new versions; the
-   quote fold appends only unseen snapshots);
-2. build every mart at ``as_of`` over the new tables, with the shared
-   rankings (newest/oldest quote per series, latest result per event)
-   persisted once and reused by all marts;
+   quote fold appends only unseen snapshots to a day-partitioned history);
+2. fold the new snapshots into the kept newest/oldest quote per series
+   (only the new rows are ranked; history is not re-read), then build every
+   mart at ``as_of`` from that ranking, with the shared rankings persisted
+   once and reused by all marts;
 3. replace each mart in the analytics store (all-or-nothing per table).
 
 The live refresh renews the slate marts and reports and, unlike the fixed
@@ -21,6 +22,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +33,7 @@ from courtline.functions.timeutil import utc_date
 from courtline.operators import evaluation as ev
 from courtline.operators import markets as mk
 from courtline.operators import signals as sg
+from courtline.operators import snapshots as sn
 from courtline.plans import reports
 from courtline.plans.landing import fold_event_listings, fold_score_polls, new_quote_rows, record_day_mismatch
 from courtline.streaming.ingest import is_directory
@@ -81,7 +85,8 @@ def append_quote_polls(
         )
         seeded.repartitionByRange("update_day").write.partitionBy("update_day").parquet(path)
     history = spark.read.schema(schema).parquet(path)
-    added = new_quote_rows(history, odds_documents, event_listings, quote_day=F.col("update_day"))
+    added = new_quote_rows(history, odds_documents, event_listings, quote_day=F.col("update_day")).persist()
+    fold_series_ranks(spark, store, history.drop("update_day", "id_day_mismatch"), added)
     (
         added.withColumn("id_day_mismatch", record_day_mismatch())
         .withColumn("update_day", utc_date("last_update"))
@@ -90,9 +95,32 @@ def append_quote_polls(
         .partitionBy("update_day")
         .parquet(path)
     )
+    added.unpersist()
     return spark.read.schema(schema).parquet(path).drop("update_day", "id_day_mismatch")
 
 
+SERIES_RANKS = "series_ranks"
+
+
+def fold_series_ranks(spark: SparkSession, store: str, history: DataFrame, added: DataFrame) -> None:
+    """Keep the newest and oldest quote per series current without re-ranking history.
+
+    The first cycle ranks the whole history once into a base part; each later
+    cycle ranks only its new snapshots into a small delta part.  Readers merge
+    the parts with ``max``/``min``; a retried cycle that writes its delta
+    again changes nothing.
+    """
+    path = os.path.join(store, SERIES_RANKS)
+    if not is_directory(spark, path):
+        sn.series_ranks(history).write.parquet(os.path.join(path, "part=base"))
+    sn.series_ranks(added).write.parquet(os.path.join(path, f"part={time.time_ns():020d}_{uuid.uuid4().hex}"))
+
+
+def read_series_ranks(spark: SparkSession, store: str) -> DataFrame:
+    """The current newest and oldest quote per series, merged from the base and its deltas."""
+    return sn.merge_series_ranks(spark.read.parquet(os.path.join(store, SERIES_RANKS)).drop("part"))
+
+
 def live_marts(build: MarketBuild) -> dict[str, DataFrame]:
     """The marts and reports the live refresh renews."""
     return {
@@ -167,7 +195,12 @@ def refresh_cycle(
     )
     published.append((QUOTE_HISTORY, quote_history_path(store)))
     build = MarketBuild(
-        landed["quotes"], landed["market_events"], landed["scores"], MarketSettings.at(as_of), prune=False
+        landed["quotes"],
+        landed["market_events"],
+        landed["scores"],
+        MarketSettings.at(as_of),
+        prune=False,
+        series=read_series_ranks(spark, store),
     )
     build.persist_shared()
     marts = manual_marts(build) if manual else live_marts(build)

@@ -69,3 +69,30 @@ def test_live_refresh_stream_lands_like_batch(spark, sf001, scratch, files_per_b
     _same(scores, landing.fold_score_polls(read_table(spark, sf001, "scores"),
                                            read_table(spark, sf001, "score_documents")))
     _same(quotes, landing.land_odds_polls(spark, sf001))
+
+
+def test_refresh_marts_equal_a_fresh_build(spark, sf001, scratch):
+    """Marts published by a refresh cycle (kept rankings, no history pass) equal a build from scratch."""
+    from courtline.plans.market import MarketBuild
+    from courtline.settings import MarketSettings, parse_instant
+    from courtline.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    st = os.path.join(scratch, "store")
+    as_of = "2026-03-01T03:00:00Z"
+    refresh.refresh_cycle(
+        spark, st, {"market_events": t.market_events, "quotes": t.quotes, "scores": t.scores},
+        {"event_listings": t.event_listings, "odds_documents": t.odds_documents, "score_documents": t.score_documents},
+        parse_instant(as_of), manual=True,
+    ).collect()
+    events = landing.fold_event_listings(t.market_events, t.event_listings)
+    scores = landing.fold_score_polls(t.scores, t.score_documents)
+    quotes = landing.land_odds_polls(spark, sf001)
+    fresh = MarketBuild(quotes, events, scores, MarketSettings.at(as_of))
+    for name, want in [("latest_quotes", fresh.latest_quotes), ("market_board", fresh.market_board),
+                       ("best_price_by_outcome", fresh.best_price_by_outcome),
+                       ("bet_suggestions", fresh.bet_suggestions), ("bet_evaluation", fresh.bet_evaluation),
+                       ("live_game_metrics", fresh.live_game_metrics), ("market_state_mix", fresh.market_state_mix),
+                       ("platform_kpis", fresh.platform_kpis), ("research_signals", fresh.research_signals)]:
+        got = store.read_store_table(spark, st, name).select(*want.columns)
+        _same(got, want)
