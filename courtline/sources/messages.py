@@ -134,6 +134,25 @@ def decode(classified: DataFrame, topic: Topic) -> DataFrame:
     )
 
 
+def decode_all(classified: DataFrame, topic: Topic) -> DataFrame:
+    """Every message with its coordinates and reason; payload columns only for valid ones.
+
+    One projection serves both outcomes of validation, so a single pass over
+    the topic can land the valid messages and quarantine the rest.
+    """
+    parsed = F.try_parse_json(_text())
+    ok = F.col("reason").isNull()
+    return classified.select(
+        *[F.when(ok, _field(parsed, k, kind)).alias(k) for k, kind in topic.fields],
+        F.col("timestamp").alias("ingested_at"),
+        F.col("partition").alias("_partition"),
+        F.col("offset").alias("_offset"),
+        "topic",
+        "reason",
+        F.when(~ok, F.col("value")).alias("value"),
+    )
+
+
 def first_arrival(decoded: DataFrame, topic: Topic) -> DataFrame:
     """One row per id: its valid message with the smallest (timestamp, partition, offset).
 
