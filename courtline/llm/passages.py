@@ -108,7 +108,7 @@ def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     lists = spans.groupBy(F.col("doc_id").alias("span_doc"), F.col("text_key").alias("span_key")).agg(
         F.collect_list(F.struct("start", "stop")).alias("spans")
     )
-    return texts.join(lists, (F.col("doc_id") == F.col("span_doc")) & (F.col("text_key") == F.col("span_key")), "left").select(
+    return texts.join(lists, F.col("doc_id").eqNullSafe(F.col("span_doc")) & (F.col("text_key") == F.col("span_key")), "left").select(
         "doc_id", "text", F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops")
     )
 
