@@ -167,7 +167,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         yield pa.RecordBatch.from_pydict({"part": [part], "path": [path], "documents": [documents_written], "ids": [ids_written]})
 
     ordered = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    files = ordered.mapInArrow(write, "part int, path string, documents long, ids long").collect()
+    files = ordered.mapInArrow(write, "part long, path string, documents long, ids long").collect()
     return [(f.path, f.documents, f.ids) for f in sorted(files) if f.documents]
 
 
