@@ -197,23 +197,38 @@ class ToxicityModel:
         return 1 - np.exp(doubt)
 
 
-def learn_lexicon(texts: pa.Array, toxic: np.ndarray, language: np.ndarray) -> ToxicityModel:
-    """Choose the marks that explain the toxic texts."""
-    rows, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for part in (texts, restored_words(texts, Restorer(language))):
+def _distinct_marks(texts: pa.Array, restorer: Restorer) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(row, feature) chunk by chunk, each pair once: first of the texts as they are, then of their restored words."""
+    for part in (texts, restored_words(texts, restorer)):
         for at, row, features in _marks(part):
             order = np.lexsort((features, row))
             row, features = row[order] + at, features[order]
             fresh = np.r_[True, (row[1:] != row[:-1]) | (features[1:] != features[:-1])][: len(row)]
-            rows.append(row[fresh])
-            found.append(features[fresh])
-    row = np.concatenate(rows)
-    names, feature = np.unique(np.concatenate(found), return_inverse=True)
-    total = np.bincount(feature, minlength=len(names))
-    precision = (np.bincount(feature, toxic[row], len(names)) + 0.5) / (total + 1)
-    use = (precision >= MIN_PRECISION)[feature] & (toxic[row] == 1)
+            yield row[fresh], features[fresh]
+
+
+def learn_lexicon(texts: pa.Array, toxic: np.ndarray, language: np.ndarray) -> ToxicityModel:
+    """Choose the marks that explain the toxic texts.
+
+    Only marks of enough toxic texts are candidates, so of all other texts nothing is kept but how
+    often they have these.
+    """
+    restorer = Restorer(language)
+    pairs = list(_distinct_marks(texts.filter(pa.array(toxic == 1)), restorer))
+    row = np.concatenate([np.zeros(0, np.int64), *(rows for rows, _ in pairs)])
+    names, feature, hits = np.unique(np.concatenate([np.zeros(0, np.uint64), *(found for _, found in pairs)]), return_inverse=True, return_counts=True)
+    frequent = hits >= MIN_TEXTS
+    use = frequent[feature]
+    row, feature = row[use], (np.cumsum(frequent) - 1)[feature[use]]
+    names, hits = names[frequent], hits[frequent]
+    total = hits.copy()
+    for _, found in _distinct_marks(texts.filter(pa.array(toxic != 1)), restorer) if len(names) else ():
+        place = np.minimum(np.searchsorted(names, found), len(names) - 1)
+        total += np.bincount(place[names[place] == found], minlength=len(names))
+    precision = (hits + 0.5) / (total + 1)
+    use = (precision >= MIN_PRECISION)[feature]
     row, feature = row[use], feature[use]
-    chosen, explained = [], np.zeros(len(toxic), bool)
+    chosen, explained = [], np.zeros(int((toxic == 1).sum()), bool)
     while len(row):
         texts_more = np.bincount(feature, minlength=len(names))
         best = int(np.argmax(texts_more))
@@ -224,8 +239,8 @@ def learn_lexicon(texts: pa.Array, toxic: np.ndarray, language: np.ndarray) -> T
         left = ~explained[row]
         row, feature = row[left], feature[left]
     chosen = np.sort(np.array(chosen, np.int64))
-    open_texts = ~explained
-    rest = (toxic[open_texts].sum() + 0.5) / (open_texts.sum() + 1)
+    missed, clean = int((~explained).sum()), int((toxic != 1).sum())
+    rest = (missed + 0.5) / (missed + clean + 1)
     return ToxicityModel(language, names[chosen], np.minimum(precision[chosen], 0.999), float(min(rest, 0.6)))
 
 
