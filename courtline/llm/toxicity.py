@@ -35,7 +35,7 @@ BEGINNINGS = (4, 5, 6)
 
 #: Letters that a sign may stand for.
 SIGNS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "bg", "7": "t", "8": "b", "9": "g",
-         "@": "a", "$": "s", "!": "il", "|": "il", "+": "t"}
+         "@": "a", "$": "s", "!": "il", "|": "il", "+": "t"}
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _LETTER = word_bytes({*range(0x61), *range(0x7B, 0x80)})
 _SIGN = np.isin(np.arange(256), [ord(c) for c in SIGNS])
@@ -61,8 +61,8 @@ def count_characters(docs: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["gram", "times"])
 
     counts = np.zeros(CLASSES**4, np.int64)
-    rows = docs.select("text").mapInArrow(count, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times")).toPandas()
-    counts[rows["gram"].to_numpy(np.int64)] = rows["times"].to_numpy(np.int64)
+    rows = docs.select("text").mapInArrow(count, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times")).toArrow()
+    counts[rows["gram"].to_numpy()] = rows["times"].to_numpy()
     return counts
 
 
@@ -207,28 +207,40 @@ def _distinct_marks(texts: pa.Array, restorer: Restorer) -> Iterator[tuple[np.nd
             yield row[fresh], features[fresh]
 
 
-def learn_lexicon(texts: pa.Array, toxic: np.ndarray, language: np.ndarray) -> ToxicityModel:
-    """Choose the marks that explain the toxic texts.
+def count_marks(docs: DataFrame, names: np.ndarray, language: np.ndarray) -> np.ndarray:
+    """In how many texts each of the marks ``names`` (sorted) occurs."""
+    shared = docs.sparkSession.sparkContext.broadcast((names, language))
 
-    Only marks of enough toxic texts are candidates, so of all other texts nothing is kept but how
-    often they have these.
-    """
-    restorer = Restorer(language)
-    pairs = list(_distinct_marks(texts.filter(pa.array(toxic == 1)), restorer))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks, model = shared.value
+        restorer, total = Restorer(model), np.zeros(len(marks), np.int64)
+        for batch in batches:
+            for _, found in _distinct_marks(batch.column(0), restorer):
+                place = np.minimum(np.searchsorted(marks, found), len(marks) - 1)
+                total += np.bincount(place[marks[place] == found], minlength=len(marks))
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["mark", "times"])
+
+    total = np.zeros(len(names), np.int64)
+    if len(names):
+        rows = docs.select("text").mapInArrow(count, "mark long, times long").groupBy("mark").agg(F.sum("times").alias("times")).toArrow()
+        total[rows["mark"].to_numpy()] = rows["times"].to_numpy()
+    return total
+
+
+def learn_lexicon(toxic: pa.Array, others: DataFrame, language: np.ndarray) -> ToxicityModel:
+    """Choose the marks that explain the toxic texts; Spark counts how often the ``others`` have them."""
+    pairs = list(_distinct_marks(toxic, Restorer(language)))
     row = np.concatenate([np.zeros(0, np.int64), *(rows for rows, _ in pairs)])
     names, feature, hits = np.unique(np.concatenate([np.zeros(0, np.uint64), *(found for _, found in pairs)]), return_inverse=True, return_counts=True)
     frequent = hits >= MIN_TEXTS
     use = frequent[feature]
     row, feature = row[use], (np.cumsum(frequent) - 1)[feature[use]]
     names, hits = names[frequent], hits[frequent]
-    total = hits.copy()
-    for _, found in _distinct_marks(texts.filter(pa.array(toxic != 1)), restorer) if len(names) else ():
-        place = np.minimum(np.searchsorted(names, found), len(names) - 1)
-        total += np.bincount(place[names[place] == found], minlength=len(names))
-    precision = (hits + 0.5) / (total + 1)
+    precision = (hits + 0.5) / (hits + count_marks(others, names, language) + 1)
     use = (precision >= MIN_PRECISION)[feature]
     row, feature = row[use], feature[use]
-    chosen, explained = [], np.zeros(int((toxic == 1).sum()), bool)
+    chosen, explained = [], np.zeros(len(toxic), bool)
     while len(row):
         texts_more = np.bincount(feature, minlength=len(names))
         best = int(np.argmax(texts_more))
@@ -239,8 +251,8 @@ def learn_lexicon(texts: pa.Array, toxic: np.ndarray, language: np.ndarray) -> T
         left = ~explained[row]
         row, feature = row[left], feature[left]
     chosen = np.sort(np.array(chosen, np.int64))
-    missed, clean = int((~explained).sum()), int((toxic != 1).sum())
-    rest = (missed + 0.5) / (missed + clean + 1)
+    missed = int((~explained).sum())
+    rest = (missed + 0.5) / (missed + others.count() + 1)
     return ToxicityModel(language, names[chosen], np.minimum(precision[chosen], 0.999), float(min(rest, 0.6)))
 
 
@@ -253,9 +265,10 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
     """Learn from the texts of all ``docs`` and from at most ``rows`` of their labels (doc_id, toxic), never held-out ones."""
     marked = labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).select(F.col("doc_id").alias("of"), "toxic").distinct()
     chosen = marked.orderBy(F.xxhash64("of"), "of", "toxic").limit(rows)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("of")).orderBy(F.xxhash64("of"), "text").select("text", "toxic").toArrow()
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("of"))
     language = language_model(count_characters(docs))
-    return learn_lexicon(sample.column("text").combine_chunks(), sample.column("toxic").to_numpy().astype(np.int64), language)
+    toxic = sample.where("toxic = 1").select("text").toArrow().column("text").combine_chunks()
+    return learn_lexicon(toxic, sample.where("toxic != 1"), language)
 
 
 def _scores(docs: DataFrame, model: ToxicityModel, finish, schema) -> DataFrame:
