@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtline.plans.storage import write_and_read
+
 #: Weights of the sources in the order of their names, repeating.
 WEIGHTS = (1, 2, 3)
 #: A source is repeated this many times at most; what it can't give, the others share.
@@ -105,6 +107,8 @@ def with_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs:
         F.struct("*").alias("row"), "source", F.xxhash64("doc_id", "text").alias("key"), word_count(F.col("text")).alias("size")
     )
     plan = mix_plan(keyed.select("source", "key", "size"), weights, max_epochs).withColumnRenamed("source", "of_source")
+    # Of a written table Spark knows the size: it broadcasts a small plan, and no text is shuffled by its source.
+    plan = write_and_read(docs.sparkSession, plan, "mix-plan")
     once_more = F.coalesce(F.col("key") <= F.col("last_key"), F.lit(False)).cast("long")
     return keyed.join(plan, F.col("source").eqNullSafe(F.col("of_source"))).select(
         "row", "size", "source_size", "target", (F.col("epochs") + once_more).alias("copies")
