@@ -52,6 +52,15 @@ def test_reject_reasons(spark):
     assert landed["ok"].bet_time == dt.datetime(2026, 1, 1, 11, 59)
 
 
+def test_text_after_the_object_is_bad_json(spark):
+    tails = [b" xyz", _bet(), b",0] xyz", b"] xyz", b", 1", b" \n"]
+    for topic, body in ((msg.BETS, _bet()), (msg.ODDS_UPDATES, None), (msg.GAME_UPDATES, None)):
+        body = body or json.dumps({key: 1 for key in topic.keys}).encode()
+        df = spark.createDataFrame(_rows([(0, k, k, body + tail) for k, tail in enumerate(tails)]), MESSAGES)
+        reasons = [r.reason for r in msg.classify(df, topic).orderBy("offset").collect()]
+        assert reasons == ["bad_json"] * 5 + [None]
+
+
 def test_first_arrival_wins_by_time_partition_offset(spark):
     values = [
         (1, 10, 5, _bet(stake=3.0)),
