@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from courtline.settings import Tiers, Uplifts
 
-# Fixed explanation attached to each suggestion, chosen by market and edge.
-RATIONALE_UNDERDOG = "Plus-money moneyline: estimated win chance clearly above the implied chance of the price"
-RATIONALE_SPREAD = "Spread price carries a moderate estimated edge over its implied chance"
-RATIONALE_TOTALS = "Totals price carries a small positive estimated edge"
-RATIONALE_WATCH = "Weak edge: watch the line, no action suggested"
+# What each suggestion says about itself: the rule that fired and its threshold.
+RATIONALE_H2H = "Rule h2h: edge of 0.03 or more"
+RATIONALE_SPREAD = "Rule spreads: edge of 0.015 or more"
+RATIONALE_TOTALS = "Rule totals: edge of 0.01 or more"
+RATIONALE_WATCH = "No rule met: edge below the threshold of its market"
 
 
 def _dbl(x: Column | str) -> Column:
@@ -70,7 +70,7 @@ def rationale(market_key: Column | str, edge: Column | str) -> Column:
     m = F.col(market_key) if isinstance(market_key, str) else market_key
     e = F.col(edge) if isinstance(edge, str) else edge
     return (
-        F.when((m == "h2h") & (e >= 0.03), F.lit(RATIONALE_UNDERDOG))
+        F.when((m == "h2h") & (e >= 0.03), F.lit(RATIONALE_H2H))
         .when((m == "spreads") & (e >= 0.015), F.lit(RATIONALE_SPREAD))
         .when((m == "totals") & (e >= 0.01), F.lit(RATIONALE_TOTALS))
         .otherwise(F.lit(RATIONALE_WATCH))

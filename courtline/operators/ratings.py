@@ -142,7 +142,9 @@ def calibrated_win_probability(
     Newton-Raphson on the two parameters: each iteration is one distributed
     aggregate over the training rows (gradient and 2x2 Hessian sums), and
     only those seven numbers reach the driver.  Convergence is quadratic, so
-    a handful of passes reach machine precision.
+    a handful of passes reach machine precision.  A fit that does not converge
+    is an error.  If the rows determine no curve (too few, or outcomes that the prices separate
+    completely), intercept, slope and loss are NULL.
     """
     rows = closing_consensus(closing, results).filter(F.col("x").isNotNull())
     data = rows.select("label", "x").persist()
@@ -152,14 +154,20 @@ def calibrated_win_probability(
     g0, g1, h00, h01, h11, loss, n = _newton_sums(data, a, b)
     for _ in range(max_iter):
         det = h00 * h11 - h01 * h01
-        if n == 0 or det <= 0 or not math.isfinite(det):
+        if n == 0:
             break
+        if det <= 0 or not math.isfinite(det):
+            data.unpersist()
+            return spark.createDataFrame([(None, None, int(n), None)], schema)
         da = (h11 * g0 - h01 * g1) / det
         db = (h00 * g1 - h01 * g0) / det
         a, b = a + da, b + db
         g0, g1, h00, h01, h11, loss, n = _newton_sums(data, a, b)
         if abs(da) + abs(db) <= tol * (1.0 + abs(a) + abs(b)):
             break
+    else:
+        data.unpersist()
+        raise ValueError(f"the win-probability fit did not converge in {max_iter} steps")
     data.unpersist()
     if n == 0:
         return spark.createDataFrame([(None, None, 0, None)], schema)

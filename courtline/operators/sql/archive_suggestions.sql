@@ -81,10 +81,10 @@ FROM (
                price, point, last_update, implied_probability, estimated_fair_probability, edge, expected_value,
                CASE WHEN edge >= 0.03 AND expected_value > 0.05 THEN 'high'
                     WHEN edge >= 0.015 AND expected_value > 0.01 THEN 'medium' ELSE 'low' END AS confidence_tier,
-               CASE WHEN market_key = 'h2h' AND edge >= 0.03 THEN 'Plus-money moneyline: estimated win chance clearly above the implied chance of the price'
-                    WHEN market_key = 'spreads' AND edge >= 0.015 THEN 'Spread price carries a moderate estimated edge over its implied chance'
-                    WHEN market_key = 'totals' AND edge >= 0.01 THEN 'Totals price carries a small positive estimated edge'
-                    ELSE 'Weak edge: watch the line, no action suggested' END AS rationale
+               CASE WHEN market_key = 'h2h' AND edge >= 0.03 THEN 'Rule h2h: edge of 0.03 or more'
+                    WHEN market_key = 'spreads' AND edge >= 0.015 THEN 'Rule spreads: edge of 0.015 or more'
+                    WHEN market_key = 'totals' AND edge >= 0.01 THEN 'Rule totals: edge of 0.01 or more'
+                    ELSE 'No rule met: edge below the threshold of its market' END AS rationale
         FROM valued
         WHERE expected_value > 0
     )

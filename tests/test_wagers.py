@@ -23,30 +23,28 @@ def _t(h, m):
 
 @pytest.fixture(scope="module")
 def sample(spark):
+    # Made up: one bettor with two equal stakes, a price of zero, even money, a late tick and a single tick.
     games = spark.createDataFrame(
-        [("nba_002", DAY, "2025", "Hornets", "Magic", "scheduled", 0, 0, _t(0, 0)),
-         ("nba_003", DAY, "2025", "Warriors", "Suns", "scheduled", 0, 0, _t(0, 0))],
+        [("nba_11", DAY, "2025", "Alpha", "Beta", "scheduled", 0, 0, _t(0, 0)),
+         ("nba_12", DAY, "2025", "Gamma", "Delta", "scheduled", 0, 0, _t(0, 0))],
         GAMES,
     )
     bets = spark.createDataFrame(
         [
-            ("b1", "u1", "nba_002", "moneyline", "Hornets", Decimal("25.00"), -120.0, _t(17, 0), _t(17, 0)),
-            ("b2", "u2", "nba_002", "spread", "Hornets -2.5", Decimal("40.00"), -110.0, _t(17, 1), _t(17, 1)),
-            ("b3", "u3", "nba_002", "moneyline", "Magic", Decimal("20.00"), 110.0, _t(17, 2), _t(17, 2)),
-            ("b4", "u4", "nba_003", "moneyline", "Warriors", Decimal("35.00"), -110.0, _t(17, 3), _t(17, 3)),
-            ("b5", "u5", "nba_003", "spread", "Warriors -4.5", Decimal("50.00"), -105.0, _t(17, 4), _t(17, 4)),
-            ("b6", "u6", "nba_003", "spread", "Suns +4.5", Decimal("60.00"), 100.0, _t(17, 5), _t(17, 5)),
+            ("b1", "ann", "nba_11", "moneyline", "Alpha", Decimal("10.00"), -200.0, _t(9, 0), _t(9, 0)),
+            ("b2", "ann", "nba_11", "moneyline", "Beta", Decimal("10.00"), 150.0, _t(9, 0), _t(9, 0)),
+            ("b3", "bo", "nba_11", "spread", "Beta +3", Decimal("7.00"), 0.0, _t(9, 30), _t(9, 30)),
+            ("b4", "cy", "nba_12", "spread", "Gamma -1", Decimal("30.00"), 100.0, _t(10, 0), _t(10, 0)),
+            ("b5", "cy", "nba_12", "moneyline", "Delta", Decimal("6.00"), -100.0, _t(8, 0), _t(11, 0)),
         ],
         BETS,
     )
     ticks = spark.createDataFrame(
         [
-            ("o1", "nba_002", "Book", "moneyline", -120.0, 105.0, -2.5, 221.5, _t(17, 30), _t(17, 30)),
-            ("o2", "nba_002", "Book", "moneyline", -130.0, 110.0, -3.0, 222.0, _t(18, 45), _t(18, 45)),
-            ("o3", "nba_002", "Book", "moneyline", -140.0, 120.0, -3.5, 223.5, _t(19, 20), _t(19, 20)),
-            ("o4", "nba_003", "Book", "moneyline", -110.0, -110.0, -4.5, 228.5, _t(17, 35), _t(17, 35)),
-            ("o5", "nba_003", "Book", "moneyline", -115.0, -105.0, -5.0, 229.0, _t(18, 50), _t(18, 50)),
-            ("o6", "nba_003", "Book", "moneyline", -120.0, 100.0, -5.5, 230.0, _t(19, 25), _t(19, 25)),
+            ("o1", "nba_11", "Book", "moneyline", -200.0, 170.0, -3.5, 210.0, _t(12, 0), _t(12, 0)),
+            ("o2", "nba_11", "Book", "moneyline", -180.0, 150.0, -3.0, 211.0, _t(13, 0), _t(13, 0)),
+            ("o3", "nba_11", "Book", "moneyline", -210.0, 180.0, -4.0, 209.0, _t(11, 0), _t(14, 0)),
+            ("o4", "nba_12", "Book", "moneyline", -105.0, -115.0, -1.0, 199.5, _t(12, 30), _t(12, 30)),
         ],
         ODDS_TICKS,
     )
@@ -56,35 +54,34 @@ def sample(spark):
 def test_activity_by_game(sample):
     games, bets, _ = sample
     rows = {r.game_id: r for r in wg.betting_activity_by_game(wg.bets_with_games(bets, games)).collect()}
-    a, b = rows["nba_002"], rows["nba_003"]
+    a, b = rows["nba_11"], rows["nba_12"]
     assert (a.bet_count, a.bettor_count, a.total_stake, a.avg_stake, a.total_potential_profit) == (
-        3, 3, Decimal("85.00"), Decimal("28.33"), 79.20)
+        3, 2, Decimal("27.00"), Decimal("9.00"), 20.0)
     assert (b.bet_count, b.bettor_count, b.total_stake, b.avg_stake, b.total_potential_profit) == (
-        3, 3, Decimal("145.00"), Decimal("48.33"), 139.44)
-    assert a.matchup == "Magic vs Hornets"
+        2, 1, Decimal("36.00"), Decimal("18.00"), 36.0)
+    assert a.matchup == "Beta vs Alpha"
 
 
 def test_timing_and_market_mix(sample):
     games, bets, _ = sample
     mix = wg.bet_timing_mix(wg.bets_with_games(bets, games), games).collect()
-    assert [(r.bet_timing, r.total_bets, r.total_handle) for r in mix] == [("pregame", 6, Decimal("230.00"))]
-    assert float(mix[0].avg_stake) == pytest.approx(38.3333, abs=1e-4)
+    assert [(r.bet_timing, r.total_bets, r.total_handle) for r in mix] == [("pregame", 5, Decimal("63.00"))]
+    assert float(mix[0].avg_stake) == pytest.approx(12.6)
     by_type = {r.market_type: r for r in wg.handle_by_market_type(bets).collect()}
-    assert (by_type["moneyline"].total_bets, by_type["moneyline"].total_handle) == (3, Decimal("80.00"))
-    assert (by_type["spread"].total_bets, by_type["spread"].total_handle) == (3, Decimal("150.00"))
+    assert (by_type["moneyline"].total_bets, by_type["moneyline"].total_handle) == (3, Decimal("26.00"))
+    assert (by_type["spread"].total_bets, by_type["spread"].total_handle) == (2, Decimal("37.00"))
 
 
 def test_odds_range_and_latest_tick(sample):
     games, _, ticks = sample
     rng = {r.game_id: r for r in wg.odds_range_by_game(wg.ticks_with_games(ticks, games)).collect()}
-    assert (rng["nba_002"].min_home_odds, rng["nba_002"].max_home_odds) == (-140.0, -120.0)
-    assert (rng["nba_002"].min_away_odds, rng["nba_002"].max_away_odds) == (105.0, 120.0)
-    assert (rng["nba_003"].min_away_odds, rng["nba_003"].max_away_odds, rng["nba_003"].odds_update_count) == (
-        -110.0, 100.0, 3)
+    a, b = rng["nba_11"], rng["nba_12"]
+    assert (a.min_home_odds, a.max_home_odds, a.min_away_odds, a.max_away_odds) == (-210.0, -180.0, 150.0, 180.0)
+    assert (b.min_away_odds, b.max_away_odds, b.odds_update_count) == (-115.0, -115.0, 1)
     latest = {r.game_id: r for r in wg.latest_tick_by_game(ticks, games).collect()}
-    assert latest["nba_002"].last_odds_update_time == dt.datetime(2026, 4, 20, 19, 20)
-    assert latest["nba_003"].latest_total_points == 230.0
-    assert latest["nba_002"].matchup == "Hornets vs Magic"
+    assert latest["nba_11"].last_odds_update_time == dt.datetime(2026, 4, 20, 13, 0)
+    assert latest["nba_12"].latest_total_points == 199.5
+    assert latest["nba_11"].matchup == "Alpha vs Beta"
 
 
 def test_unknown_games_are_kept(spark, sample):
@@ -93,7 +90,7 @@ def test_unknown_games_are_kept(spark, sample):
         [("b7", "u7", "nba_999", "moneyline", "X", Decimal("5.00"), 0.0, None, None),
          ("b8", "u8", None, "spread", "Y", None, None, None, None)], BETS)
     enriched = wg.bets_with_games(bets.unionByName(extra), games)
-    assert enriched.count() == 8
+    assert enriched.count() == 7
     unknown = {r.bet_id for r in wg.bets_on_unknown_games(bets.unionByName(extra), games).collect()}
     assert unknown == {"b7", "b8"}
     act = {r.game_id: r for r in wg.betting_activity_by_game(enriched).collect()}
