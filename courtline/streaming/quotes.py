@@ -8,8 +8,8 @@ Layout under ``base``::
 
 Each micro-batch chooses every poll's response, flattens it and keeps the
 snapshots whose record id history lacks.  A record id embeds its update
-time, so the anti-join also matches on ``update_day`` and reads only the
-days the batch touches (rows whose stored day disagrees with their id are
+time, so the anti-join also matches on ``update_day``; it still reads the
+id column of every day (rows whose stored day disagrees with their id are
 flagged and checked separately).  The batch's new rows are appended to history
 (tagged with the batch id, so a replayed batch sees its own earlier append
 and does not repeat it) and their newest row per series is written to
