@@ -34,7 +34,7 @@ def archive_suggestions(suggestions: DataFrame, as_of: dt.datetime, path: str) -
         ARCHIVE_KEY, F.lit(moment.strftime("%Y-%m-%dT%H:%M:%S.%fZ"))
     )
     (
-        rows.repartition(ARCHIVE_KEY)
+        rows.repartitionByRange(ARCHIVE_KEY, "event_id", "bookmaker_title", "market_key", "outcome_name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(ARCHIVE_KEY)

@@ -22,8 +22,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import time
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,11 +33,18 @@ from courtline.operators import markets as mk
 from courtline.operators import signals as sg
 from courtline.operators import snapshots as sn
 from courtline.plans import reports
-from courtline.plans.landing import fold_event_listings, fold_score_polls, new_quote_rows, record_day_mismatch
-from courtline.streaming.ingest import is_directory
+from courtline.plans.landing import (
+    STORED_QUOTES,
+    fold_event_listings,
+    fold_score_polls,
+    new_quote_rows,
+    write_quote_history,
+)
 from courtline.plans.market import MarketBuild
+from courtline.plans.parts import PartLog
 from courtline.plans.store import read_store_table, replace_table
 from courtline.settings import MarketSettings
+from courtline.sources import feeds
 from courtline.sources.schemas import TABLE_SCHEMAS
 
 
@@ -60,65 +65,53 @@ def fold_polls(
 
 
 QUOTE_HISTORY = "quote_history"
+SERIES_RANKS = "series_ranks"
 
 
-def quote_history_path(store: str) -> str:
-    return os.path.join(store, QUOTE_HISTORY)
+def quote_parts(spark: SparkSession, store: str) -> PartLog:
+    """The store's quote history and its newest and oldest quote per series, which grow together."""
+    return PartLog(spark, os.path.join(store, "quote_parts"))
 
 
-def append_quote_polls(
-    spark: SparkSession, store: str, seed_quotes: DataFrame, event_listings: DataFrame, odds_documents: DataFrame
-) -> DataFrame:
-    """Append the polls' unseen snapshots to the store's quote history; returns the history.
+def read_quote_history(spark: SparkSession, store: str) -> DataFrame:
+    """All landed quotes of the store."""
+    return quote_parts(spark, store).read(QUOTE_HISTORY, STORED_QUOTES).select(*feeds.QUOTE_COLUMNS)
 
-    The history is the landed quotes table kept append-only, partitioned by
-    UTC day of ``last_update`` (seeded once from ``seed_quotes``).  Only the
-    new rows are written each cycle, and the anti-join reads only the day
-    folders the polls touch.  A retried cycle finds its own earlier append
-    and adds nothing.
-    """
-    path = quote_history_path(store)
-    schema = TABLE_SCHEMAS["quotes"] + ", id_day_mismatch boolean, update_day date"
-    if not is_directory(spark, path):
-        seeded = seed_quotes.withColumn("id_day_mismatch", record_day_mismatch()).withColumn(
-            "update_day", utc_date("last_update")
-        )
-        seeded.repartitionByRange("update_day").write.partitionBy("update_day").parquet(path)
-    history = spark.read.schema(schema).parquet(path)
-    added = new_quote_rows(history, odds_documents, event_listings, quote_day=F.col("update_day")).persist()
-    fold_series_ranks(spark, store, history.drop("update_day", "id_day_mismatch"), added)
-    (
-        added.withColumn("id_day_mismatch", record_day_mismatch())
-        .withColumn("update_day", utc_date("last_update"))
-        .repartition("update_day")
-        .write.mode("append")
-        .partitionBy("update_day")
-        .parquet(path)
-    )
-    added.unpersist()
-    return spark.read.schema(schema).parquet(path).drop("update_day", "id_day_mismatch")
-
-
-SERIES_RANKS = "series_ranks"
 
+def read_series_ranks(spark: SparkSession, store: str) -> DataFrame:
+    """The current newest and oldest quote per series, merged from all parts."""
+    schema = sn.series_ranks(spark.createDataFrame([], TABLE_SCHEMAS["quotes"])).schema
+    return sn.merge_series_ranks(quote_parts(spark, store).read(SERIES_RANKS, schema))
 
-def fold_series_ranks(spark: SparkSession, store: str, history: DataFrame, added: DataFrame) -> None:
-    """Keep the newest and oldest quote per series current without re-ranking history.
 
-    The first cycle ranks the whole history once into a base part; each later
-    cycle ranks only its new snapshots into a small delta part.  Readers merge
-    the parts with ``max``/``min``; a retried cycle that writes its delta
-    again changes nothing.
+def append_quote_polls(
+    spark: SparkSession, store: str, seed_quotes: DataFrame, event_listings: DataFrame, odds_documents: DataFrame
+) -> None:
+    """Append the polls' unseen snapshots to the store's quote history.
+
+    The first cycle stores and ranks ``seed_quotes`` as part 0; each cycle then
+    adds one part with its new snapshots and their ranking, so that history is
+    never ranked again.  A part counts only once it is complete: a stopped
+    cycle leaves nothing behind that readers see, and a repeated one finds its
+    snapshots in history and adds an empty part.
     """
-    path = os.path.join(store, SERIES_RANKS)
-    if not is_directory(spark, path):
-        sn.series_ranks(history).write.parquet(os.path.join(path, "part=base"))
-    sn.series_ranks(added).write.parquet(os.path.join(path, f"part={time.time_ns():020d}_{uuid.uuid4().hex}"))
-
+    parts = quote_parts(spark, store)
+
+    def add(number: int, quotes: DataFrame) -> None:
+        parts.add(
+            number,
+            {
+                QUOTE_HISTORY: lambda path: write_quote_history(quotes, path),
+                SERIES_RANKS: sn.series_ranks(quotes).write.parquet,
+            },
+        )
 
-def read_series_ranks(spark: SparkSession, store: str) -> DataFrame:
-    """The current newest and oldest quote per series, merged from the base and its deltas."""
-    return sn.merge_series_ranks(spark.read.parquet(os.path.join(store, SERIES_RANKS)).drop("part"))
+    if not parts.committed():
+        add(0, seed_quotes)
+    history = parts.read(QUOTE_HISTORY, STORED_QUOTES)
+    added = new_quote_rows(history, odds_documents, event_listings, quote_day=F.col("update_day")).persist()
+    add(max(parts.committed()) + 1, added)
+    added.unpersist()
 
 
 def live_marts(build: MarketBuild) -> dict[str, DataFrame]:
@@ -190,10 +183,8 @@ def refresh_cycle(
     landed = {name: read_store_table(spark, store, name, TABLE_SCHEMAS[name]) for name in folded}
     # Quotes are insert-if-absent: append the new snapshots to the history,
     # which doubles as the quote-history mart, instead of copying the table.
-    landed["quotes"] = append_quote_polls(
-        spark, store, tables["quotes"], polls["event_listings"], polls["odds_documents"]
-    )
-    published.append((QUOTE_HISTORY, quote_history_path(store)))
+    append_quote_polls(spark, store, tables["quotes"], polls["event_listings"], polls["odds_documents"])
+    landed["quotes"] = read_quote_history(spark, store)
     build = MarketBuild(
         landed["quotes"],
         landed["market_events"],
@@ -210,11 +201,13 @@ def refresh_cycle(
         folders = list(pool.map(lambda item: replace_table(spark, item[1], store, item[0]), marts.items()))
     published.extend(zip(marts, folders))
     build.unpersist_shared()
+    written = [(name, folder, spark.read.parquet(folder)) for name, folder in published]
+    written.append((QUOTE_HISTORY, quote_parts(spark, store).base, landed["quotes"]))
     counts = [
-        spark.read.parquet(folder).agg(F.count(F.lit(1)).alias("rows")).select(
+        df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows", F.lit(folder).alias("version")
         )
-        for name, folder in published
+        for name, folder, df in written
     ]
     out = counts[0]
     for c in counts[1:]:

@@ -1,22 +1,23 @@
 """Streaming fold of odds polls into quote history and the latest price per series.
 
-Layout under ``base``::
-
-    base/history/update_day=D/   quote history, partitioned by UTC day of last_update
-    base/latest/batch_id=N/      newest snapshot per series among batch N's new rows
-                                 (batch_id=-1 holds the history present at start)
-
-Each micro-batch chooses every poll's response, flattens it and keeps the
-snapshots whose record id history lacks.  A record id embeds its update
-time, so the anti-join also matches on ``update_day``; it still reads the
-id column of every day (rows whose stored day disagrees with their id are
-flagged and checked separately).  The batch's new rows are appended to history
-(tagged with the batch id, so a replayed batch sees its own earlier append
-and does not repeat it) and their newest row per series is written to
-``latest``.  "Newest" is ``max(struct(last_update, record_id, ...))``, which
-is associative: the current latest quote of a series is the max over all
-batches, and a late poll with an older ``last_update`` never replaces it.
-History is never rescanned to refresh the latest prices.
+Every micro-batch adds one part (see ``courtline.plans.parts``) to three tables::
+
+    history   quotes, partitioned by UTC day of last_update
+    latest    the newest snapshot per series among the part's new quotes
+    open      the documents of the newest poll, which may still be incomplete
+
+Polls arrive in order of ``fetched_at``, but a batch may end inside one.  Which
+response of a poll counts is only known once all of it has arrived, so the
+newest poll stays open: its documents are carried to the next batch and its
+quotes are worked out when a reader asks.  All other polls are final; the
+snapshots whose record id history lacks are added to it, after a look at the
+days that the batch touches.  A batch that stops midway leaves no part, and one
+that runs again after its part is complete does nothing, so neither
+boundaries nor stops change the result.
+
+"Newest" is ``max(struct(last_update, record_id, ...))``, which is associative:
+the current latest quote of a series is the max over all parts, and a late poll
+with an older ``last_update`` never replaces it.
 """
 
 from __future__ import annotations
@@ -26,12 +27,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.functions.timeutil import utc_date
 from courtline.operators.snapshots import SERIES_KEY, latest_quotes
-from courtline.plans.landing import new_quote_rows, record_day_mismatch
+from courtline.plans.landing import STORED_QUOTES, new_quote_rows, write_quote_history
+from courtline.plans.parts import PartLog
 from courtline.sources import feeds
 from courtline.sources.schemas import TABLE_SCHEMAS
-from courtline.streaming.ingest import is_directory, file_stream
+from courtline.streaming.ingest import file_stream
 
 LATEST_PAYLOAD = ["last_update", "odds_record_id", "price", "point", "home_team", "away_team", "commence_time"]
 
@@ -49,55 +50,55 @@ class QuoteStreamJob:
         self.base = base
         self.listings = event_listings
         self.zone = zone
-
-    @property
-    def history_path(self) -> str:
-        return os.path.join(self.base, "history")
-
-    @property
-    def latest_path(self) -> str:
-        return os.path.join(self.base, "latest")
+        self.parts = PartLog(spark, base)
 
     def bootstrap(self, quotes: DataFrame) -> "QuoteStreamJob":
         """Seed history and the latest prices from already landed quotes (once per folder)."""
-        if is_directory(self.spark, self.history_path):
-            return self
-        seeded = (
-            quotes.withColumn("id_day_mismatch", record_day_mismatch())
-            .withColumn("update_day", utc_date("last_update"))
-            .withColumn("landed_batch", F.lit(None).cast("bigint"))
-        )
-        seeded.repartition("update_day").write.partitionBy("update_day").parquet(self.history_path)
-        _series_max(quotes).write.mode("overwrite").parquet(os.path.join(self.latest_path, "batch_id=-1"))
+        if not self.parts.committed():
+            self._add(0, quotes, self.spark.createDataFrame([], TABLE_SCHEMAS["odds_documents"]))
         return self
 
+    def _add(self, number: int, quotes: DataFrame, open_documents: DataFrame) -> None:
+        self.parts.add(
+            number,
+            {
+                "history": lambda path: write_quote_history(quotes, path),
+                "latest": _series_max(quotes).write.parquet,
+                "open": open_documents.write.parquet,
+            },
+        )
+
+    def _stored(self) -> DataFrame:
+        return self.parts.read("history", STORED_QUOTES)
+
+    def _open_documents(self) -> DataFrame:
+        return self.parts.read("open", TABLE_SCHEMAS["odds_documents"], newest_only=True)
+
+    def _new_quotes(self, documents: DataFrame) -> DataFrame:
+        return new_quote_rows(self._stored(), documents, self.listings, quote_day=F.col("update_day"))
+
     def history(self) -> DataFrame:
-        return self.spark.read.parquet(self.history_path).select(*feeds.QUOTE_COLUMNS)
+        """All quotes, with those of the newest poll as far as it has arrived."""
+        return self._stored().select(*feeds.QUOTE_COLUMNS).unionByName(self._new_quotes(self._open_documents()))
 
     def latest(self) -> DataFrame:
         """The latest quote per series, with local date, start time and matchup."""
-        versions = self.spark.read.parquet(self.latest_path).drop("batch_id")
-        merged = _series_max(versions)
+        newest = _series_max(self._new_quotes(self._open_documents()))
+        merged = _series_max(self.parts.read("latest", newest.schema).unionByName(newest))
         # Reuse the batch definition on one row per series; the ranking keys are carried along.
         return latest_quotes(merged.withColumn("created_at", F.lit(None).cast("timestamp")), self.zone)
 
     def _fold(self, documents: DataFrame, batch_id: int) -> None:
-        history = self.spark.read.parquet(self.history_path)
-        earlier = history.filter(F.col("landed_batch").isNull() | (F.col("landed_batch") < batch_id))
-        added = new_quote_rows(earlier, documents, self.listings, quote_day=F.col("update_day")).persist()
-        _series_max(added).write.mode("overwrite").parquet(os.path.join(self.latest_path, f"batch_id={batch_id}"))
-        already = history.filter(F.col("landed_batch") == batch_id).limit(1).count() > 0
-        if not already:
-            (
-                added.withColumn("id_day_mismatch", record_day_mismatch())
-                .withColumn("update_day", utc_date("last_update"))
-                .withColumn("landed_batch", F.lit(batch_id).cast("bigint"))
-                .repartition("update_day")
-                .write.mode("append")
-                .partitionBy("update_day")
-                .parquet(self.history_path)
-            )
+        number = batch_id + 1
+        if number in self.parts.committed():
+            return
+        arrived = self._open_documents().unionByName(documents).persist()
+        newest = arrived.agg(F.max("fetched_at").alias("fetched_at"))
+        open_polls = arrived.join(newest, "fetched_at", "left_semi").select("poll_id").distinct()
+        added = self._new_quotes(arrived.join(open_polls, "poll_id", "left_anti")).persist()
+        self._add(number, added, arrived.join(open_polls, "poll_id", "left_semi"))
         added.unpersist()
+        arrived.unpersist()
 
     def run_available(self, polls: DataFrame) -> "QuoteStreamJob":
         q = (

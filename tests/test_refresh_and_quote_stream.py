@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from courtline.operators.snapshots import latest_quotes
 from courtline.plans import landing, refresh, store
+from courtline.plans.parts import PartLog
 from courtline.sources.schemas import TABLE_SCHEMAS
 from courtline.sources.tables import read_table
 from courtline.streaming.quotes import QuoteStreamJob, odds_poll_stream
@@ -48,6 +49,73 @@ def test_quote_stream_equals_batch_landing(spark, sf001, scratch):
     _same(job.history(), landing.land_odds_polls(spark, sf001))
 
 
+def _one_poll_twice(spark, root):
+    """A made-up poll that answered both ways: its bulk response, and the same with other prices per event."""
+    odds = read_table(spark, root, "odds_documents").filter("request = 'bulk' and size(bookmakers) > 0")
+    poll = odds.agg(F.max("poll_id")).first()[0]
+    bulk = odds.filter(F.col("poll_id") == poll)
+    renamed = F.transform("bookmakers", lambda b: b.withField("key", F.lit("made_up_book")))
+    return bulk, bulk.withColumn("request", F.lit("event")).withColumn("bookmakers", renamed)
+
+
+@pytest.mark.parametrize("bulk_first", [True, False])
+def test_a_poll_may_be_split_over_batches(spark, sf001, scratch, bulk_first):
+    bulk, per_event = _one_poll_twice(spark, sf001)
+    inbox = os.path.join(scratch, "odds")
+    os.makedirs(inbox)
+    for i, docs in enumerate([bulk, per_event] if bulk_first else [per_event, bulk]):
+        part = os.path.join(scratch, f"part{i}")
+        docs.coalesce(1).write.parquet(part)
+        name = next(f for f in os.listdir(part) if f.endswith(".parquet"))
+        shutil.copyfile(os.path.join(part, name), os.path.join(inbox, f"poll{i}.parquet"))
+        os.utime(os.path.join(inbox, f"poll{i}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
+    listings, quotes = read_table(spark, sf001, "event_listings"), read_table(spark, sf001, "quotes").limit(0)
+    job = QuoteStreamJob(spark, os.path.join(scratch, "job"), listings).bootstrap(quotes)
+    job.run_available(odds_poll_stream(spark, inbox, max_files_per_trigger=1))
+    want = landing.new_quote_rows(quotes, bulk.unionByName(per_event), listings)
+    assert want.count() > 0 and want.filter("bookmaker_key = 'made_up_book'").count() == 0
+    _same(job.history(), want)
+    _same(job.latest(), latest_quotes(want))
+
+
+@pytest.mark.parametrize("stop_at", ["history", "latest", "open", "marker"])
+def test_quote_stream_survives_a_stop_after_any_write(spark, sf001, scratch, monkeypatch, stop_at):
+    """Seeding and the first batch each stop once after the named write; the next run completes them."""
+    listings, quotes = read_table(spark, sf001, "event_listings"), read_table(spark, sf001, "quotes")
+    base = os.path.join(scratch, "job")
+    whole = PartLog.add
+
+    def stopping(self, number, writers):
+        if stop_at == "marker":
+            whole(self, number, writers)
+            raise RuntimeError("stopped")
+        names = list(writers)
+        done = {name: writers[name] for name in names[: names.index(stop_at) + 1]}
+
+        def stop(path):
+            raise RuntimeError("stopped")
+
+        whole(self, number, done | {"never": stop})
+
+    def run():
+        job = QuoteStreamJob(spark, base, listings).bootstrap(quotes)
+        return job.run_available(odds_poll_stream(spark, os.path.join(sf001, "odds_documents.parquet")))
+
+    monkeypatch.setattr(PartLog, "add", stopping)
+    with pytest.raises(RuntimeError):
+        QuoteStreamJob(spark, base, listings).bootstrap(quotes)
+    monkeypatch.setattr(PartLog, "add", whole)
+    QuoteStreamJob(spark, base, listings).bootstrap(quotes)
+    monkeypatch.setattr(PartLog, "add", stopping)
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    monkeypatch.setattr(PartLog, "add", whole)
+    want = landing.land_odds_polls(spark, sf001)
+    job = run()
+    _same(job.history(), want)
+    _same(job.latest(), latest_quotes(want))
+
+
 @pytest.mark.parametrize("files_per_batch", [3])
 def test_live_refresh_stream_lands_like_batch(spark, sf001, scratch, files_per_batch):
     polls_root = os.path.join(scratch, "polls")
@@ -62,8 +130,7 @@ def test_live_refresh_stream_lands_like_batch(spark, sf001, scratch, files_per_b
     q.awaitTermination()
     events = store.read_store_table(spark, st, "market_events", TABLE_SCHEMAS["market_events"])
     scores = store.read_store_table(spark, st, "scores", TABLE_SCHEMAS["scores"])
-    quotes = spark.read.schema(TABLE_SCHEMAS["quotes"] + ", update_day date").parquet(
-        refresh.quote_history_path(st)).drop("update_day")
+    quotes = refresh.read_quote_history(spark, st)
     _same(events, landing.fold_event_listings(read_table(spark, sf001, "market_events"),
                                               read_table(spark, sf001, "event_listings")))
     _same(scores, landing.fold_score_polls(read_table(spark, sf001, "scores"),
