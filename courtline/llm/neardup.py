@@ -8,9 +8,12 @@
    is their probability Jaccard similarity.
 3. Banding: texts that agree in all registers of a band share a bucket.  Each member of
    a bucket is compared with the bucket's centre, the member that meets most texts in
-   all its buckets; what is not connected then is compared with its neighbour.  So
-   a bucket of n texts costs n comparisons, not n squared.
-4. A comparison computes the similarity exactly from the two texts.  Groups are the
+   all its buckets.  That connects most copies with n comparisons for n texts.
+4. Members that stay apart from the centre may still be alike among themselves or to
+   other members.  All these pairs are checked by sketches, one bit for each of many
+   more registers.  Longer bands would not do: texts of similarity 0.7 would still meet about
+   as often as there are pairs.  Only pairs with close sketches have their texts compared.
+5. A comparison computes the similarity exactly from the two texts.  Groups are the
    connected components of the links that pass.
 """
 
@@ -30,6 +33,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: A pair of similarity 0.8 shares no band with a probability of 3 in a million.
 BANDS, BAND_ROWS = 32, 5
+#: Sketches of a pair at the threshold differ in so many standard deviations more bits than expected with a probability of 3 in a million.
+SKETCH_BITS, SKETCH_MARGIN = 2048, 4.5
+#: Members of a bucket whose sketches meet at once; larger buckets are cut, and each piece meets each.
+PIECE = 1024
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes with A-Z in lower case.
@@ -129,6 +136,44 @@ def _similar(threshold: float):
     return compare
 
 
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    places = np.arange(SKETCH_BITS, dtype=np.uint64) * _STEP
+    for whole in batches:
+        for at in range(0, len(whole), 500):
+            batch = whole.slice(at, 500)
+            for row, data, offsets in text_chunks(batch.column("text")):
+                size = len(offsets) - 1
+                winners = prob_min_hash(*shingles(data, offsets), size, SKETCH_BITS)
+                bits = np.packbits((mix(winners + places) & np.uint64(1)).astype(bool), axis=1)
+                sketch = pa.array([x.tobytes() for x in bits], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, size), sketch], ["id", "sketch"])
+
+
+def _close(similarity: float, closest: bool):
+    """Pairs of a stray and a member of other components whose sketches are close; with ``closest`` one for each two components."""
+    differ = (1 - similarity) / 2
+    most = SKETCH_BITS * differ + SKETCH_MARGIN * (SKETCH_BITS * differ * (1 - differ)) ** 0.5
+
+    def compare(table: pa.Table) -> pa.Table:
+        lead, component, stray = (table.column(name).to_numpy() for name in ("lead", "component", "stray"))
+        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(lead), -1)
+        x, y = np.flatnonzero(stray), np.flatnonzero(~stray)
+        bits = np.zeros((len(x), len(y)), np.uint16)
+        for left, right in zip(sketch[x].T, sketch[y].T):
+            bits += np.bitwise_count(left[:, None] ^ right)
+        i, j = np.nonzero((bits <= most) & (component[x][:, None] != component[y]))
+        bits, x, y = bits[i, j], x[i], y[j]
+        if closest:
+            low, high = np.minimum(component[x], component[y]), np.maximum(component[x], component[y])
+            order = np.lexsort((bits, high, low))
+            low, high = low[order], high[order]
+            fresh = order[np.r_[True, (low[1:] != low[:-1]) | (high[1:] != high[:-1])][: len(order)]]
+            x, y = x[fresh], y[fresh]
+        return pa.table({"x": np.minimum(lead[x], lead[y]), "y": np.maximum(lead[x], lead[y])})
+
+    return compare
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id that each node is connected to: node, component.
 
@@ -194,17 +239,43 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         return with_texts.mapInArrow(_similar(similarity), "a long, b long").checkpoint()
 
     links = linked(ranked.select(F.col("lead").alias("x"), F.col("centre").alias("y")))
-    # Members that the centre doesn't connect: each with the one before it that lies in another component.
-    component = connected_components(links)
-    placed = (
-        ranked.join(component, F.col("lead") == F.col("node"), "left")
-        .select("band", "lead", F.coalesce("component", "lead").alias("component"))
-        .groupBy("band", "component")
-        .agg(F.min("lead").alias("low"), F.max("lead").alias("high"))
-    )
-    previous = F.lag("high").over(bucket.orderBy("component"))
-    more = linked(placed.select(F.col("low").alias("x"), previous.alias("y")).where("y is not null"))
-    groups = connected_components(links.unionByName(more))
+    groups = connected_components(links)
+    sketches = compared = None
+    # Components with many links between them need only one: first the closest pair of each two, then all pairs still apart.
+    for closest in (True, False):
+        placed = ranked.join(groups, F.col("lead") == F.col("node"), "left").select("band", "lead", "centre", F.coalesce("component", "lead").alias("component"))
+        parts = placed.groupBy("band", "component").agg(F.count("*").alias("size"), F.max(F.col("lead") == F.col("centre")).alias("central"))
+        cuts = (
+            parts.groupBy(F.col("band").alias("of"))
+            .agg(
+                F.max(F.when(F.col("central"), F.col("component"))).alias("main"),
+                F.ceil(F.sum("size") / PIECE).alias("pieces"),
+                F.ceil(F.sum(F.when(~F.col("central"), F.col("size"))) / PIECE).alias("stray_pieces"),
+            )
+            .where("stray_pieces > 0")
+        )
+        apart = placed.join(cuts, F.col("band") == F.col("of")).drop("of", "centre")
+        if sketches is None:
+            apart = apart.checkpoint()
+            crowded = apart.select(F.col("lead").alias("of")).distinct()
+            sketches = texts.join(crowded, F.col("doc_id") == F.col("of"), "left_semi").select("doc_id", "text").mapInArrow(_sketches, "id long, sketch binary").checkpoint()
+        as_member = "transform(sequence(0, stray_pieces - 1), k -> struct(k as row, pmod(xxhash64(lead), pieces) as column, false as stray))"
+        as_stray = "transform(sequence(0, pieces - 1), k -> struct(pmod(xxhash64(lead), stray_pieces) as row, k as column, true as stray))"
+        close = (
+            apart.withColumn("at", F.explode(F.expr(f"concat({as_member}, filter({as_stray}, k -> component != main))")))
+            .join(sketches, F.col("lead") == F.col("id"))
+            .select("band", "at.*", "lead", "component", "sketch")
+            .groupBy("band", "row", "column")
+            .applyInArrow(_close(similarity, closest), "x long, y long")
+            .distinct()
+        )
+        if compared is not None:
+            close = close.join(compared, ["x", "y"], "left_anti")
+        compared = close.checkpoint()
+        if compared.isEmpty():
+            break
+        links = links.unionByName(linked(compared))
+        groups = connected_components(links)
     classes = distinct.join(groups, F.col("lead") == F.col("node"), "left").select("key_1", "key_2", F.coalesce("component", "lead").alias("class_id"))
     return (
         docs.select("doc_id", F.xxhash64("text").alias("of_1"), F.xxhash64(F.lit(1), "text").alias("of_2"))

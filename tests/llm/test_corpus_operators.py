@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter
 from datetime import datetime
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -89,6 +90,23 @@ def test_near_duplicates_form_the_groups_of_exact_comparison(spark, no_docs):
     assert neardup.near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_are_found_among_many_texts_of_one_template(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "PIECE", 100, raising=False)
+    draw = random.Random(4)
+    # Each text has own words in three of 20 places of the template: 0.67 alike, or 0.81 if the places are the same.
+    places = [draw.sample(range(20), 3) for _ in range(290)]
+    places += places[:100:10]
+    texts = [[f"own{k}n{j}" if j // 10 % 2 and j // 20 in own else f"t{j}" for j in range(400)] for k, own in enumerate(places)]
+    phrases = [{tuple(words[j : j + 5]) for j in range(396)} for words in texts]
+    expected = list(range(300))
+    for k, j in combinations(range(300), 2):
+        if (shared := len(phrases[k] & phrases[j])) >= 0.8 * (792 - shared):
+            expected = [min(expected[k], expected[j]) if x in (expected[k], expected[j]) else x for x in expected]
+    rows = [(k, " ".join(words)) for k, words in enumerate(texts)]
+    found = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(set(expected)) > 200 and {r.doc_id: r.class_id for r in found} == dict(enumerate(expected))
+
+
 def test_register_matches_estimate_the_probability_jaccard_similarity():
     a, b = Counter({1: 3, 2: 1, 3: 2}), Counter({1: 1, 2: 1, 4: 2})
     exact = sum(1 / sum(max(a[j] / a[k], b[j] / b[k]) for j in a | b) for k in a.keys() & b.keys())
