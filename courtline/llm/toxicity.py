@@ -92,8 +92,9 @@ class Restorer:
         """For each run of one character, what it may stand for: a letter, or that letter twice."""
         for sign, run in groupby(word.lower()):
             letters = SIGNS.get(sign, sign if sign.isalpha() else "")
+            times = (1, 2) if len(list(run)) > 1 else (1,)
             if letters:
-                yield [x * n for x in letters for n in ((1, 2) if len(list(run)) > 1 else (1,))]
+                yield [x * n for x in letters for n in times]
 
     def _restore(self, word: str) -> str:
         paths = {(0, 0, 0): (0.0, None)}  # last three classes: log probability and the letters so far, as a linked list

@@ -11,6 +11,7 @@ from datetime import datetime
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,6 +134,16 @@ def test_toxicity_model_restores_disguised_words(spark):
     assert toxicity.toxicity_scores(table, toxicity.train(table, labels.limit(0))).where("score >= 0.7").count() == 0
 
 
+def restored(spark, plain: str, *texts: str) -> list[str]:
+    """What is restored from the texts in a language of the words of ``plain``."""
+    model = toxicity.language_model(toxicity.count_characters(spark.createDataFrame([(f" {plain} " * 50,)], "text string")))
+    return toxicity.restored_words(pa.array(texts), toxicity.Restorer(model)).to_pylist()
+
+
+def test_a_doubled_sign_may_stand_for_any_of_its_letters_twice(spark):
+    assert restored(spark, "the bully took a bigger bag", "bu11y", "bi66er") == ["bully", "bigger"]
+
+
 def test_token_files_give_back_every_document(spark, docs, no_docs, scratch):
     from tokenizers import Tokenizer
 
