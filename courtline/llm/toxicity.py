@@ -4,7 +4,7 @@ A disguised word is read as the output of a noisy channel: digits and signs stan
 letters (l0ser), letters repeat (stuuupid) or stand apart (i d i o t).  All readings of a
 word form a lattice of characters, and Viterbi decoding picks the one that is likeliest under
 a model of character 4-grams, counted over the whole corpus.  Words with one reading
-only need no decoding, so the work goes to the few that look disguised.
+only need no decoding: those without signs, unlikely doubled letters and letters that stand apart.
 
 The restored texts are scored by a lexicon learned from labelled rows: words and word
 beginnings that mark toxic texts, each with its precision.  They are chosen one by one,
@@ -33,13 +33,12 @@ THRESHOLD = 0.7
 MIN_PRECISION, MIN_TEXTS = 0.85, 4
 BEGINNINGS = (4, 5, 6)
 
-#: Letters that a sign may stand for.
+#: Letters that a sign may stand for; a space if it may as well end a word.
 SIGNS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "bg", "7": "t", "8": "b", "9": "g",
-         "@": "a", "$": "s", "!": "il", "|": "il", "+": "t"}
+         "@": "a", "$": "s", "!": "il ", "|": "il ", "+": "t "}
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _LETTER = word_bytes({*range(0x61), *range(0x7B, 0x80)})
 _SIGN = np.isin(np.arange(256), [ord(c) for c in SIGNS])
-_STRONG = np.isin(np.arange(256), [ord(c) for c in "0123456789@$"])
 _GAP = np.isin(np.arange(256), [ord(c) for c in " .-_*\n\t"])
 
 #: Character classes of the language model: 0 ends a word, 1 to 26 are letters, 27 is any other letter.
@@ -77,7 +76,7 @@ def language_model(counts: np.ndarray, weight: float = 4.0) -> np.ndarray:
 
 
 def _class_of(letter: str) -> int:
-    return ord(letter) - 96 if "a" <= letter <= "z" else 27
+    return ord(letter) - 96 if "a" <= letter <= "z" else 0 if letter == " " else 27
 
 
 class Restorer:
@@ -118,21 +117,33 @@ class Restorer:
         return "".join(reversed(letters))
 
 
-def disguised(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _needless(data: np.ndarray, places: np.ndarray, model: np.ndarray) -> np.ndarray:
+    """Whether the language model prefers one letter to the two equal ones at each of the places; True if more than these two matter."""
+    kind = np.r_[0, 0, _CLASS[data], 0, 0, 0]
+    early, before, letter, again, after, late = (kind[places + k] for k in range(6))
+    early = np.where(before > 0, early, 0)
+    twice = model[early, before, letter, again] + model[before, letter, again, after]
+    once = model[early, before, letter, after]
+    rest = np.where(after > 0, model[letter, again, after, late] - model[before, letter, after, late], 0)
+    return (twice + rest < once) | (after == letter) | (letter == 27)
+
+
+def disguised(data: np.ndarray, offsets: np.ndarray, model: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, start, end) of the words that look disguised; letters that stand apart count as one word."""
     starts, ends, first = words(data, offsets, SPACED)
     if not len(starts):
         return (np.zeros(0, np.int64),) * 3
-    padded = np.r_[np.uint8(0x20), data, np.uint8(0x20), np.uint8(0x20)]
-    before, here, after, second = padded[:-3], padded[1:-2], padded[2:-1], padded[3:]
+    padded = np.r_[np.uint8(0x20), data, np.uint8(0x20)]
+    before, here, after = padded[:-2], padded[1:-1], padded[2:]
     letter = _LETTER[here]
-    signs = (_SIGN[here] & _LETTER[after]) | (_STRONG[here] & _LETTER[before] & ~_SIGN[after])
-    repeats = letter & (here == after) & (after == second)
+    doubled = np.flatnonzero(letter & (here == after))
+    doubled = doubled[_needless(data, doubled, model)]
+    letters, signs = (np.r_[0, np.cumsum(x)] for x in (letter, _SIGN[here]))
     alone = (letter | _SIGN[here]) & _GAP[before] & _GAP[after]
     apart = np.zeros(len(data), bool)
     apart[:-4] = alone[:-4] & alone[2:-2] & alone[4:]
-    odd = np.zeros(len(starts), bool)
-    odd[np.searchsorted(starts, np.flatnonzero(signs | repeats | apart), "right") - 1] = True
+    odd = (letters[ends] > letters[starts]) & (signs[ends] > signs[starts])
+    odd[np.searchsorted(starts, np.r_[doubled, np.flatnonzero(apart)], "right") - 1] = True
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     # Three or more words of one letter each, in one text, are one disguised word.
     single = ends - starts == 1
@@ -166,8 +177,10 @@ def restored_words(texts: pa.Array, restorer: Restorer) -> pa.Array:
     for at, data, offsets in text_chunks(texts):
         data = _LOWER[data]
         content = data.tobytes()
-        for row, start, end in zip(*(x.tolist() for x in disguised(data, offsets))):
-            out[at + row].append(restorer.restore(content[start:end].decode()))
+        for row, start, end in zip(*(x.tolist() for x in disguised(data, offsets, restorer.model))):
+            word = content[start:end].decode()
+            if (meant := restorer.restore(word)) != word:
+                out[at + row].append(meant)
     return pa.array([" ".join(x) for x in out], pa.string())
 
 

@@ -144,6 +144,11 @@ def test_a_doubled_sign_may_stand_for_any_of_its_letters_twice(spark):
     assert restored(spark, "the bully took a bigger bag", "bu11y", "bi66er") == ["bully", "bigger"]
 
 
+def test_signs_at_the_end_and_doubled_letters_are_restored(spark):
+    plain = "they kill a stupid ass in the pass, hello all"
+    assert restored(spark, plain, "ki11", "a55 a$$", "stuupid", "hello! kill!") == ["kill", "ass ass", "stupid", "hello  kill"]
+
+
 def test_token_files_give_back_every_document(spark, docs, no_docs, scratch):
     from tokenizers import Tokenizer
 
