@@ -55,7 +55,15 @@ def count_characters(docs: DataFrame) -> np.ndarray:
             for _, data, _ in text_chunks(batch.column(0)):
                 kind = _CLASS[_LOWER[data[(data & 0xC0) != 0x80]]]
                 if len(kind) > 3:
-                    total += np.bincount(((kind[:-3] * CLASSES + kind[1:-2]) * CLASSES + kind[2:-1]) * CLASSES + kind[3:], minlength=len(total))
+                    grams = ((kind[:-3] * CLASSES + kind[1:-2]) * CLASSES + kind[2:-1]) * CLASSES + kind[3:]
+                    # Letters that stand apart would teach that words have one letter.
+                    alone = (kind[:-3] == 0) & (kind[1:-2] > 0) & (kind[2:-1] == 0) & (kind[3:] > 0)
+                    alone[:-2] &= alone[2:]
+                    spelled = np.flatnonzero(alone[:-2])
+                    use = np.ones(len(grams), bool)
+                    for step in range(5):
+                        use[np.minimum(spelled + step, len(use) - 1)] = False
+                    total += np.bincount(grams[use], minlength=len(total))
             seen = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["gram", "times"])
 
@@ -88,12 +96,14 @@ class Restorer:
 
     @staticmethod
     def lattice(word: str) -> Iterator[list[str]]:
-        """For each run of one character, what it may stand for: a letter, or that letter twice."""
-        for sign, run in groupby(word.lower()):
-            letters = SIGNS.get(sign, sign if sign.isalpha() else "")
+        """For each run of one character, what it may stand for: a letter, or that letter twice; for a gap, nothing or the end of a word."""
+        for sign, run in groupby(word.lower(), lambda x: x if x in SIGNS or x.isalpha() else " "):
+            if sign == " ":
+                yield ["", " "]
+                continue
+            letters = SIGNS.get(sign, sign)
             times = (1, 2) if len(list(run)) > 1 else (1,)
-            if letters:
-                yield [x * n for x in letters for n in times]
+            yield [x * n for x in letters for n in times]
 
     def _restore(self, word: str) -> str:
         paths = {(0, 0, 0): (0.0, None)}  # last three classes: log probability and the letters so far, as a linked list

@@ -149,6 +149,11 @@ def test_signs_at_the_end_and_doubled_letters_are_restored(spark):
     assert restored(spark, plain, "ki11", "a55 a$$", "stuupid", "hello! kill!") == ["kill", "ass ass", "stupid", "hello  kill"]
 
 
+def test_letters_apart_are_restored_next_to_words_of_one_letter(spark):
+    plain = "you are a moron and a fool, I am a man, he is a moron"
+    assert restored(spark, plain, "you are a m o r o n", "you m o r o n", "a.m.o.r.o.n") == ["a moron", "moron", "a moron"]
+
+
 def test_token_files_give_back_every_document(spark, docs, no_docs, scratch):
     from tokenizers import Tokenizer
 
