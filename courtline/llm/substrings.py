@@ -13,8 +13,10 @@ cut and aligned first:
 2. For each place of a repeated anchor, the windows it represents form one
    neighbourhood of under twice the window's length, aligned at the anchor.
    Equal neighbourhoods collapse into one.
-3. The neighbourhoods travel to their anchor's partition, and the column-wise
-   rounds run over them: a window occurs elsewhere exactly if a neighbour in the
+3. Each neighbourhood travels under its anchor with the bytes before it, and again
+   under its anchor with the bytes after it, half of what a window has besides the
+   anchor.  Equal windows agree in one of the two, so a common line doesn't bring
+   all its places together.  The column-wise rounds run over these groups: a window occurs elsewhere exactly if a neighbour in the
    order shares its first ``window`` bytes.  The number of rounds is fixed.
 """
 
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 
 from courtline.llm.passages import keyed, span_arrays, with_spans
 from courtline.llm.sketch import repeated_keys
-from courtline.llm.textscan import byte_hasher, covered, fits, runs_of, sliding, text_chunks
+from courtline.llm.textscan import byte_hasher, covered, fits, mix, runs_of, sliding, text_chunks
 
 WINDOW_BYTES = 400
 ANCHOR_BYTES = 32
@@ -75,17 +77,21 @@ _SPANS = "doc_id long, text_key long, start int, stop int"
 def _candidates(batch: pa.RecordBatch, repeated, window: int, anchor: int) -> Iterator[pa.RecordBatch]:
     """The neighbourhoods of repeated anchors; of equal ones in a batch only the first carries its bytes."""
     ids, keys, texts = batch.columns
-    found = []
+    found, half = [], (window - anchor) // 2
     for row, data, offsets in text_chunks(texts):
         key, place, first, last = _neighbourhoods(data, offsets, window, anchor)
         use = repeated(key)
         key, place, first, last = (x[use] for x in (key, place, first, last))
         text = np.searchsorted(offsets, first, "right") - 1
         around = _slices(data, first, last + window)
-        found.append((key, around, place - first, text + row, first - offsets[text], last - first + 1))
+        hasher, end = byte_hasher(data), place + anchor
+        has_left, has_right = place - first >= half, last + window - end >= half
+        left = mix(key + hasher.runs(np.where(has_left, place - half, place), place))
+        right = mix(key - hasher.runs(end, np.where(has_right, end + half, end)))
+        found.append((key, around, place - first, text + row, first - offsets[text], last - first + 1, left, right, has_left, has_right))
     if not found:
         return
-    key, place, row, start, windows = (np.concatenate([x[i] for x in found]) for i in (0, 2, 3, 4, 5))
+    key, place, row, start, windows, left, right, has_left, has_right = (np.concatenate([x[i] for x in found]) for i in (0, *range(2, 10)))
     around = pa.chunked_array([x[1] for x in found]).combine_chunks()
     codes = np.asarray(around.dictionary_encode().indices)
     _, begin, inverse, counts = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
@@ -93,12 +99,14 @@ def _candidates(batch: pa.RecordBatch, repeated, window: int, anchor: int) -> It
     leads[begin] = True
     settled = counts[inverse] > 1
     # The others only report their span; spread them so that no partition gets them all.
-    key = np.where(leads, key, key + np.arange(len(key), dtype=np.uint64))
+    key = np.where(leads, left, key + np.arange(len(key), dtype=np.uint64))
     around = pc.if_else(pa.array(leads), around, pa.scalar(None, pa.large_binary())).cast(pa.binary())
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(key.view(np.int64)), around, pa.array(place.astype(np.int32)), ids.take(pa.array(row)), keys.take(pa.array(row)), pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32)), pa.array(settled)],
-        _CANDIDATE_NAMES,
-    )
+    by_left, by_right = ~leads | has_left, leads & has_right
+    for use, key in ((by_left, key), (by_right, right)):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(key.view(np.int64)), around, pa.array(place.astype(np.int32)), ids.take(pa.array(row)), keys.take(pa.array(row)), pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32)), pa.array(settled)],
+            _CANDIDATE_NAMES,
+        ).filter(pa.array(use))
 
 
 def repeated_starts(columns: np.ndarray, group: np.ndarray, window: int) -> np.ndarray:
@@ -134,8 +142,9 @@ def _settle(table: pa.Table, window: int, anchor: int) -> Iterator[pa.RecordBatc
     start, windows, whole = np.asarray(start), np.asarray(windows), np.array(settled)
     holds = np.flatnonzero(np.asarray(around.is_valid()))
     encoded = around.take(pa.array(holds)).dictionary_encode()
-    codes = np.asarray(encoded.indices)
-    _, begin, counts = np.unique(codes, return_index=True, return_counts=True)
+    # A neighbourhood may come under both of its keys; only one of another place under the same key is a copy.
+    _, under = np.unique(np.asarray(anchors)[holds], return_inverse=True)
+    _, begin, codes, counts = np.unique(under * (len(holds) + 1) + np.asarray(encoded.indices), return_index=True, return_inverse=True, return_counts=True)
     whole[holds] |= counts[codes] > 1
     leads = holds[begin]
     _, group, members = np.unique(np.asarray(anchors)[leads], return_inverse=True, return_counts=True)

@@ -185,6 +185,15 @@ def test_repeated_strings_are_judged_on_the_input(spark, no_docs):
     assert substrings.drop_repeated_strings(no_docs).count() == 0
 
 
+def test_places_of_a_common_line_are_not_compared_all_at_once():
+    draw = random.Random(2)
+    texts = ["".join(draw.choices("abcdefgh ", k=80)) + " all rights reserved " + "".join(draw.choices("abcdefgh ", k=80)) for _ in range(300)]
+    ids = pa.array(range(300))
+    batch = pa.RecordBatch.from_arrays([ids, ids, pa.array(texts)], ["doc_id", "text_key", "text"])
+    found = substrings._candidates(batch, lambda keys: np.ones(len(keys), bool), 40, 8)
+    assert max(Counter(key for part in found for key in part.column("anchor").to_pylist()).values()) < 30
+
+
 def test_repeated_passages_stay_in_the_first_document_only(docs, no_docs):
     seen: dict[tuple, int] = {}
     texts = [WORD.findall(t or "") for _, t, *_ in corpus()]
