@@ -14,12 +14,11 @@ task that is run again leaves the same file, never half of one.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +29,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from courtline.llm.pieces import PieceTable, Splitter, code_points, load_tokenizer, special_strings, spread, text_runs
 from courtline.plans.storage import fresh_path
 
 END_ID = 2
 LEVEL = 3
-#: Pieces of text whose ids a worker remembers.
-MAX_PIECES = 300_000
 
 INDEX_MAGIC, TABLE_MAGIC, SEEK_MAGIC = 0x184D2A5D, 0x184D2A5E, 0x8F92EAB1
 CHECKSUMS = 0x80
@@ -46,34 +44,47 @@ _INDEX = np.dtype([("known", "u1"), ("doc_id", "<i8")])
 class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct piece once.
 
-    Such a tokenizer never joins what stands before and after the start of a word,
-    so a text may be cut before any space that a word follows.  Most pieces repeat;
-    the library encodes new ones, and their ids are remembered.
+    Most pieces repeat; the library encodes new ones, and their ids are remembered.  A
+    text that holds the string of an added token is given to the library whole.
     """
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks fill the cores
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer = load_tokenizer(definition)
+        self.special, _ = special_strings(self.tokenizer)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.known: dict[str, list[int]] = {}
-
-    _spaced = re.compile(r" \s")
-    _word_start = re.compile(r" (?=\S)")
+        self.splitter, self.table = Splitter(self.tokenizer), PieceTable(self._learn)
+        (self.line_end,) = self._ids("\n")
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _learn(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, and how many each has.
+
+        A line end is always a piece, and a token, of its own before text.  So pieces with
+        text are encoded as lines, many at once, which saves most of the library's time.
+        """
+        gaps = [k for k, piece in enumerate(pieces) if piece.isspace()]
+        lines = np.setdiff1d(np.arange(len(pieces)), gaps).tolist()
+        found = np.array(self._ids("\n".join(["", *map(pieces.__getitem__, lines)])), np.int64)
+        ends = np.flatnonzero(found == self.line_end)
+        single = [self._ids(pieces[k]) for k in gaps]
+        ids = np.concatenate([found[found != self.line_end], *single]).astype(np.int64)
+        sizes = np.r_[np.diff(np.r_[ends, len(found)]) - 1, np.array([*map(len, single)], np.int64)]
+        order = np.argsort(np.r_[lines, gaps], kind="stable")
+        return ids[spread((np.cumsum(sizes) - sizes)[order], sizes[order])], sizes[order]
 
     def encode(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
-        """The ids of each text, without special tokens."""
-        cut = [self._word_start.split(t) if self._spaced.search(t) else t.split(" ") for t in texts]
-        heads = self.tokenizer.encode_batch_fast([pieces[0] for pieces in cut], add_special_tokens=False)
-        if len(self.known) > MAX_PIECES:
-            self.known.clear()
-        new = list(set().union(*(pieces[1:] for pieces in cut)).difference(self.known))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast([" " + p for p in new], add_special_tokens=False)):
-            self.known[piece] = found.ids
-        for head, pieces in zip(heads, cut):
-            yield np.fromiter(chain(head.ids, chain.from_iterable(map(self.known.__getitem__, pieces[1:]))), f"<u{self.width}")
+        """The ids of each text, as the library gives them without adding special tokens."""
+        whole = {k: self._ids(text) for k, text in enumerate(texts) if self.special and self.special.search(text)}
+        for run in text_runs(texts):
+            text, chars, offsets = code_points(["" if k in whole else texts[k] for k in range(run.start, run.stop)])
+            starts, ends, _ = self.splitter.split(chars, offsets)
+            begins, sizes = self.table.find(text, chars, starts, ends)
+            ids = self.table.values[spread(begins, sizes)].astype(f"<u{self.width}")
+            cuts = np.r_[0, np.cumsum(sizes)][np.searchsorted(starts, offsets)].tolist()
+            for k, begin, end in zip(range(run.start, run.stop), cuts, cuts[1:]):
+                yield np.array(whole[k], ids.dtype) if k in whole else ids[begin:end]
 
 
 @lru_cache(maxsize=1)
@@ -156,10 +167,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
 
         def documents() -> Iterator[tuple[int | None, np.ndarray]]:
             for batch in batches:
-                for at in range(0, len(batch), 500):
-                    part = batch[at : at + 500]
-                    for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
-                        yield doc_id, np.append(ids, ids.dtype.type(end_id))
+                for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+                    yield doc_id, np.append(ids, ids.dtype.type(end_id))
 
         part = TaskContext.get().partitionId()
         path = f"{folder}/part-{part:06d}.zst"
