@@ -38,7 +38,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         langs, sources = (np.unique(batch.column(k).to_numpy(zero_copy_only=False), return_inverse=True) for k in (0, 1))
         group_of = langs[1] * len(sources[0]) + sources[1]
-        for row, data, offsets in text_chunks(batch.column(2), 16 << 20):
+        for row, data, offsets in text_chunks(batch.column(2), 4 << 20):
             data = _LOWER[data]
             starts, ends, first = words(data, offsets, _LETTERS)
             text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
