@@ -20,6 +20,7 @@ from courtline.operators import signals as sg
 from courtline.operators import snapshots as sn
 from courtline.operators import monitoring as mon
 from courtline.operators import ratings as rt
+from courtline.operators import timelines as tl
 from courtline.operators import wagers as wg
 from courtline.plans import history as hist
 from courtline.plans import refresh, reports, store
@@ -505,6 +506,22 @@ def manual_market_refresh(spark: SparkSession, root: str, as_of: str | None = No
     return _refresh(spark, root, as_of, manual=True)
 
 
+def in_play_prices_with_score(spark: SparkSession, root: str) -> DataFrame:
+    """Each price quoted since its event's first timed score, with the score of that moment."""
+    t = Tables(spark, root)
+    return tl.in_play_prices_with_score(t.quotes, t.scores)
+
+
+def price_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Quote history condensed into times during which a series' price and point stood unchanged."""
+    return tl.price_intervals(read_table(spark, root, "quotes"))
+
+
+def line_move_alerts(spark: SparkSession, root: str, as_of: str | None = None, threshold: float = 0.03) -> DataFrame:
+    """Slate series whose latest price moved by more than ``threshold`` in implied probability since the snapshot before."""
+    return tl.line_move_alerts(read_table(spark, root, "quotes"), MarketSettings.at(as_of or DEFAULT_AS_OF), threshold)
+
+
 def open_to_close_movement(spark: SparkSession, root: str) -> DataFrame:
     """Opening versus closing price of every series, with snapshots and price moves."""
     return sn.open_to_close_movement(read_table(spark, root, "quotes"))
