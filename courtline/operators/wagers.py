@@ -293,3 +293,101 @@ def hourly_handle(bets: DataFrame) -> DataFrame:
             F.countDistinct("user_id").alias("bettor_count"),
         )
     )
+
+
+def wager_changes(signed_bets: DataFrame, keys: list[str]) -> DataFrame:
+    """Bets, stakes and profit that rows with ``_sign`` 1 add, and those with -1 take back, per key and bettor."""
+    signed = lambda value: F.sum(value * F.col("_sign"))
+    return signed_bets.groupBy(*keys, "user_id").agg(
+        F.sum("_sign").alias("bets"),
+        signed(F.col("stake").isNotNull().cast("bigint")).alias("staked"),
+        signed(F.col("stake")).cast("decimal(28,2)").alias("stake"),
+        signed(potential_profit("stake", "odds")).alias("profit"),
+    )
+
+
+def wager_totals(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """What all changes add up to per key: bet_count, bettor_count, staked (bets with a stake), stake and profit."""
+    sums = [F.sum(c).alias(c) for c in ("bets", "staked", "stake", "profit")]
+    totals = changes.groupBy(*keys, "user_id").agg(*sums).where("bets > 0").groupBy(*keys).agg(F.count("user_id").alias("bettor_count"), *sums)
+    any_stake = F.col("staked") > 0
+    return totals.select(
+        *keys,
+        F.col("bets").alias("bet_count"),
+        "bettor_count",
+        "staked",
+        F.when(any_stake, F.col("stake")).cast("decimal(28,2)").alias("stake"),
+        F.when(any_stake, F.col("profit")).alias("profit"),
+    )
+
+
+def activity_from_changes(changes: DataFrame, games: DataFrame) -> DataFrame:
+    """``betting_activity_by_game`` from the changes of its bets."""
+    mean = (F.col("stake") / F.col("staked")).cast("decimal(22,6)")
+    return wager_totals(changes, ["game_id"]).join(_game_side(games), "game_id", "left").select(
+        "game_id",
+        "game_date",
+        matchup_away_home().alias("matchup"),
+        "bet_count",
+        "bettor_count",
+        F.round("stake", 2).alias("total_stake"),
+        F.round(mean, 2).alias("avg_stake"),
+        F.round("profit", 2).alias("total_potential_profit"),
+    )
+
+
+def handle_from_changes(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """Bets, handle and distinct bettors per key from the changes of its bets."""
+    return wager_totals(changes, keys).select(*keys, "bet_count", F.col("stake").alias("total_handle"), "bettor_count")
+
+
+def newest_per_game(ticks: DataFrame, id_column: str) -> DataFrame:
+    """The whole newest tick of each game (NULL time lowest, ties to the greater id)."""
+    others = [c for c in ticks.columns if c not in ("game_id", "event_time", id_column)]
+    newest = F.max(F.struct("event_time", id_column, *others)).alias("tick")
+    return ticks.groupBy("game_id").agg(newest).select("game_id", "tick.*")
+
+
+_HANDICAP = r"^[+-][0-9]+(\.[0-9]+)?$"
+
+
+def settled_bets(bets: DataFrame, games: DataFrame, final_ticks: DataFrame) -> DataFrame:
+    """Each bet with its result and payout, by its game's final score as far as known.
+
+    ``final_ticks`` has game_id, home_score and away_score, one row for each finished game.
+    A moneyline selects a team by its exact name, a spread adds a space and a signed
+    handicap.  Other bets, and those on unknown games, are ``unmatched``; a bet without a
+    final score is ``open``.  A push returns the stake.
+    """
+    teams = games.where("game_id is not null").select("game_id", "home_team", "away_team", F.lit(True).alias("known"))
+    finals = final_ticks.select("game_id", "home_score", "away_score", F.lit(True).alias("final"))
+
+    def picks(team: str):
+        rest = F.expr(f"substring(selection, length({team}) + 2)")
+        on_spread = (F.col("market_type") == "spread") & F.col("selection").startswith(F.concat(F.col(team), F.lit(" "))) & rest.rlike(_HANDICAP)
+        on_winner = (F.col("market_type") == "moneyline") & (F.col("selection") == F.col(team))
+        return F.when(on_winner, F.lit(0.0)).when(on_spread, rest.try_cast("double"))
+
+    home, away = F.col("home_handicap"), F.col("away_handicap")
+    lead = F.col("home_score") - F.col("away_score")
+    margin = F.when(home.isNotNull(), lead + home).otherwise(away - lead)
+    result = (
+        F.when(F.col("known").isNull() | (home.isNull() & away.isNull()), F.lit("unmatched"))
+        .when(F.col("final").isNull(), F.lit("open"))
+        .when(margin > 0, F.lit("win"))
+        .when(margin < 0, F.lit("loss"))
+        .otherwise(F.lit("push"))
+    )
+    stake = F.col("stake").cast("double")
+    payout = (
+        F.when(F.col("result") == "win", stake + potential_profit("stake", "odds"))
+        .when(F.col("result") == "push", stake)
+        .when(F.col("result") == "loss", F.lit(0.0))
+    )
+    return (
+        bets.join(teams, "game_id", "left")
+        .join(finals, "game_id", "left")
+        .withColumns({"home_handicap": picks("home_team"), "away_handicap": picks("away_team")})
+        .withColumn("result", result)
+        .select("bet_id", "user_id", "game_id", "market_type", "selection", "stake", "odds", "result", payout.alias("payout"))
+    )
