@@ -93,7 +93,8 @@ def append_quote_polls(
     adds one part with its new snapshots and their ranking, so that history is
     never ranked again.  A part counts only once it is complete: a stopped
     cycle leaves nothing behind that readers see, and a repeated one finds its
-    snapshots in history and adds an empty part.
+    snapshots in history and adds an empty part.  Small parts are merged from time to
+    time, so that what a cycle reads doesn't grow with the number of cycles.
     """
     parts = quote_parts(spark, store)
 
@@ -112,6 +113,13 @@ def append_quote_polls(
     added = new_quote_rows(history, odds_documents, event_listings, quote_day=F.col("update_day")).persist()
     add(max(parts.committed()) + 1, added)
     added.unpersist()
+    ranked = sn.series_ranks(seed_quotes).schema
+    parts.merge(
+        {
+            QUOTE_HISTORY: lambda names, path: write_quote_history(parts.rows(QUOTE_HISTORY, STORED_QUOTES, names).select(*feeds.QUOTE_COLUMNS), path),
+            SERIES_RANKS: lambda names, path: sn.merge_series_ranks(parts.rows(SERIES_RANKS, ranked, names)).write.parquet(path),
+        }
+    )
 
 
 def live_marts(build: MarketBuild) -> dict[str, DataFrame]:

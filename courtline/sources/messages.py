@@ -91,21 +91,27 @@ def _text() -> Column:
     return F.col("value").cast("string")
 
 
+def whole_json(text: Column) -> Column:
+    """Whether a text is one JSON value and nothing else.
+
+    The parser stops after the first value.  As an array's first element, followed by a hash of
+    the text, the value must reach to the end of the text for the hash to be the second element.
+    """
+    end = F.xxhash64(text)
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end.cast("string"), F.lit("]")))
+    return F.coalesce(F.try_variant_get(whole, "$[1]", "bigint") == end, F.lit(False)) & F.try_parse_json(text).isNotNull()
+
+
 def reject_reason(topic: Topic) -> Column:
     """The first failed validity rule of a message, or NULL when it is valid."""
     text = _text()
     parsed = F.try_parse_json(text)
-    # The parser stops after the first value.  As an array's first element, followed by a hash of the
-    # text, the value must reach to the end of the text for the hash to be the second element.
-    end = F.xxhash64(text)
-    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end.cast("string"), F.lit("]")))
-    complete = F.coalesce(F.try_variant_get(whole, "$[1]", "bigint") == end, F.lit(False))
     keys = F.json_object_keys(text)
     required = F.array(*[F.lit(k) for k in topic.keys])
     id_value = F.try_variant_get(parsed, f"$.{topic.id_key}", "string")
     return (
         F.when(F.col("value").isNull() | ~F.is_valid_utf8(text), F.lit("bad_utf8"))
-        .when(parsed.isNull() | ~complete, F.lit("bad_json"))
+        .when(~whole_json(text), F.lit("bad_json"))
         .when(~F.schema_of_variant(parsed).startswith("OBJECT"), F.lit("not_object"))
         .when(F.size(F.array_except(required, keys)) > 0, F.lit("missing_key"))
         .when(id_value.isNull(), F.lit("null_id"))

@@ -90,7 +90,7 @@ class QuoteStreamJob:
 
     def _fold(self, documents: DataFrame, batch_id: int) -> None:
         number = batch_id + 1
-        if number in self.parts.committed():
+        if number <= max(self.parts.committed(), default=-1):
             return
         arrived = self._open_documents().unionByName(documents).persist()
         newest = arrived.agg(F.max("fetched_at").alias("fetched_at"))
@@ -99,6 +99,19 @@ class QuoteStreamJob:
         self._add(number, added, arrived.join(open_polls, "poll_id", "left_semi"))
         added.unpersist()
         arrived.unpersist()
+        self._merge_parts()
+
+    def _merge_parts(self) -> None:
+        """Merge small parts, so that what a batch reads doesn't grow with the number of batches."""
+        documents, latest = TABLE_SCHEMAS["odds_documents"], _series_max(self._stored()).schema
+        rows = self.parts.rows
+        self.parts.merge(
+            {
+                "history": lambda names, path: write_quote_history(rows("history", STORED_QUOTES, names).select(*feeds.QUOTE_COLUMNS), path),
+                "latest": lambda names, path: _series_max(rows("latest", latest, names)).write.parquet(path),
+                "open": lambda names, path: rows("open", documents, names[-1:]).write.parquet(path),
+            }
+        )
 
     def run_available(self, polls: DataFrame) -> "QuoteStreamJob":
         q = (

@@ -18,7 +18,7 @@ from courtline.plans import store
 from courtline.plans.market import MarketBuild
 from courtline.settings import MarketSettings
 from courtline.sources import messages as msg
-from courtline.sources.schemas import MARKET_EVENTS, SCORES
+from courtline.sources.schemas import BETS, MARKET_EVENTS, SCORES
 from courtline.sources.tables import Tables, read_table
 
 UTC = dt.timezone.utc
@@ -118,3 +118,11 @@ def test_backtest_cutoff_equals_direct_build(spark, sf001):
     ).collect()}
     got = {r.confidence_tier: (r.suggestion_count, r.beat_close_count) for r in out.collect()}
     assert got == want and got
+
+
+def test_an_empty_source_leaves_an_empty_table(spark, scratch):
+    target = os.path.join(scratch, "bets")
+    nothing = spark.createDataFrame([], BETS)
+    assert store.append_unseen(spark, nothing, target, "bet_id") == 0
+    assert store.append_unseen(spark, nothing, target, "bet_id") == 0
+    assert spark.read.parquet(target).count() == 0
