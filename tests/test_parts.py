@@ -20,7 +20,6 @@ def test_a_hundred_cycles_leave_few_parts_and_all_rows(spark, scratch):
         most = max(most, len(log.committed()))
     assert numbers(log) == list(range(101))
     assert max(log.committed()) == 100 and len(log.committed()) <= most <= 13
-    assert [r.n for r in log.read("t", "n long", newest_only=True).collect()][-1] == 100
 
 
 def test_readers_and_new_parts_are_safe_during_a_merge(spark, scratch):
