@@ -38,6 +38,9 @@ SKETCH_BITS, SKETCH_MARGIN = 2048, 4.5
 #: Members of a bucket whose sketches meet at once; larger buckets are cut, and each piece meets each.
 PIECE = 1024
 
+#: Links (two ids each) whose components one task may find: 16 MB.
+TASK_LINKS = 1 << 20
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes with A-Z in lower case.
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
@@ -174,14 +177,33 @@ def _close(similarity: float, closest: bool):
     return compare
 
 
+def _smallest_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Components of all links of one task."""
+    links = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    nodes, ends = np.unique(np.concatenate([np.zeros((2, 0), np.int64), *links], axis=1), return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    lowest = np.arange(len(nodes))
+    while (lowest[a] != lowest[b]).any():
+        low = np.minimum(lowest[a], lowest[b])
+        for end in (a, b):
+            np.minimum.at(lowest, lowest[end], low)
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+    yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[lowest])], ["node", "component"])
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id that each node is connected to: node, component.
 
     ``links`` has columns a and b.  Every round hangs all larger neighbours of a node, then
     the node itself, below the smallest of them, until nothing changes; the number of
-    rounds grows with the logarithm of the longest chain.  Nodes without links are left out.
+    rounds grows with the logarithm of the longest chain.  At most TASK_LINKS links are
+    solved in one task instead, as the rounds' shuffles would take far longer than
+    the work.  Nodes without links are left out.
     """
     edges = links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("up")).distinct().checkpoint()
+    if edges.count() <= TASK_LINKS:
+        return edges.coalesce(1).mapInArrow(_smallest_connected, "node long, component long")
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("up").alias("node"), F.col("node").alias("up")))
@@ -239,7 +261,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         return with_texts.mapInArrow(_similar(similarity), "a long, b long").checkpoint()
 
     links = linked(ranked.select(F.col("lead").alias("x"), F.col("centre").alias("y")))
-    groups = connected_components(links)
+    groups = connected_components(links).checkpoint()
     sketches = compared = None
     # Components with many links between them need only one: first the closest pair of each two, then all pairs still apart.
     for closest in (True, False):
@@ -274,8 +296,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         compared = close.checkpoint()
         if compared.isEmpty():
             break
-        links = links.unionByName(linked(compared))
-        groups = connected_components(links)
+        # Earlier links count by the components they made.
+        groups = connected_components(linked(compared).unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))).checkpoint()
     classes = distinct.join(groups, F.col("lead") == F.col("node"), "left").select("key_1", "key_2", F.coalesce("component", "lead").alias("class_id"))
     return (
         docs.select("doc_id", F.xxhash64("text").alias("of_1"), F.xxhash64(F.lit(1), "text").alias("of_2"))

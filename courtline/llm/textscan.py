@@ -9,7 +9,6 @@ longest single text), never the size of a partition.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -56,16 +55,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=8)
-def _powers(base: int, size: int) -> np.ndarray:
-    out = np.full(size, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+#: The longest run of powers computed so far for each base; shorter ones are its beginning.
+_POWERS: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, size: int) -> np.ndarray:
     """base**0 .. base**(size - 1) modulo 2**64."""
-    return _powers(base, 1 << max(10, (size - 1).bit_length()))[:size]
+    if len(_POWERS.get(base, ())) < size:
+        out = np.full(1 << max(10, (size - 1).bit_length()), base, np.uint64)
+        out[0] = 1
+        _POWERS[base] = np.multiply.accumulate(out)
+    return _POWERS[base][:size]
 
 
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))

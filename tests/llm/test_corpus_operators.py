@@ -108,6 +108,16 @@ def test_near_duplicates_are_found_among_many_texts_of_one_template(spark, monke
     assert len(set(expected)) > 200 and {r.doc_id: r.class_id for r in found} == dict(enumerate(expected))
 
 
+@pytest.mark.parametrize("in_one_task", [0, 1 << 20])
+def test_components_of_chains_stars_and_loops(spark, monkeypatch, in_one_task):
+    monkeypatch.setattr(neardup, "TASK_LINKS", in_one_task)
+    chain = [(k, k + 1) for k in range(1, 40)]
+    links = [*chain, *((100, k) for k in range(90, 120)), (200, 200), (300, 302), (302, 301), (301, 300), (300, 302)]
+    found = {r.node: r.component for r in neardup.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    expected = {k: 1 for k in range(1, 41)} | {k: 90 for k in range(90, 120)} | {300: 300, 301: 300, 302: 300}
+    assert {k: found.get(k, k) for k in expected} == expected and not found.keys() - expected.keys()
+
+
 def test_register_matches_estimate_the_probability_jaccard_similarity():
     a, b = Counter({1: 3, 2: 1, 3: 2}), Counter({1: 1, 2: 1, 4: 2})
     exact = sum(1 / sum(max(a[j] / a[k], b[j] / b[k]) for j in a | b) for k in a.keys() & b.keys())
