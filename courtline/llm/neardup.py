@@ -89,16 +89,22 @@ def prob_min_hash(text: np.ndarray, hashes: np.ndarray, counts: np.ndarray, text
     return winner.reshape(texts, registers)
 
 
+def band_hashes(text: np.ndarray, hashes: np.ndarray, counts: np.ndarray, texts: int) -> np.ndarray:
+    """The bucket of each text in each band."""
+    signature = prob_min_hash(text, hashes, counts, texts, BANDS * BAND_ROWS)
+    band = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64) * _STEP, (texts, 1))
+    for row in range(BAND_ROWS):
+        band = mix(band + signature[:, row::BAND_ROWS])
+    return band.view(np.int64)
+
+
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at, data, offsets in text_chunks(batch.column("text")):
             size = len(offsets) - 1
             text, hashes, counts = shingles(data, offsets)
-            signature = prob_min_hash(text, hashes, counts, size, BANDS * BAND_ROWS)
-            band = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64) * _STEP, (size, 1))
-            for row in range(BAND_ROWS):
-                band = mix(band + signature[:, row::BAND_ROWS])
-            lists = pa.ListArray.from_arrays(np.arange(0, size * BANDS + 1, BANDS, dtype=np.int32), pa.array(band.ravel().view(np.int64)))
+            band = band_hashes(text, hashes, counts, size)
+            lists = pa.ListArray.from_arrays(np.arange(0, size * BANDS + 1, BANDS, dtype=np.int32), pa.array(band.ravel()))
             filled = pa.array(np.bincount(text, minlength=size) > 0)
             kept = batch.slice(at, size)
             yield pa.RecordBatch.from_arrays([kept.column("doc_id"), kept.column("key_1"), kept.column("key_2"), lists], ["doc_id", "key_1", "key_2", "bands"]).filter(filled)
@@ -146,14 +152,19 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             batch = whole.slice(at, 500)
             for row, data, offsets in text_chunks(batch.column("text")):
                 size = len(offsets) - 1
-                winners = prob_min_hash(*shingles(data, offsets), size, SKETCH_BITS)
+                counted = shingles(data, offsets)
+                bands = pa.array([x.tobytes() for x in band_hashes(*counted, size)], pa.binary())
+                winners = prob_min_hash(*counted, size, SKETCH_BITS)
                 bits = np.packbits((mix(winners + places) & np.uint64(1)).astype(bool), axis=1)
                 sketch = pa.array([x.tobytes() for x in bits], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, size), sketch], ["id", "sketch"])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, size), bands, sketch], ["id", "bands", "sketch"])
 
 
 def _close(similarity: float, closest: bool):
-    """Pairs of a stray and a member of other components whose sketches are close; with ``closest`` one for each two components."""
+    """Pairs of a stray and a member of other components whose sketches are close; with ``closest`` one for each two components.
+
+    Two texts that share several buckets are a pair in the first of them only.
+    """
     differ = (1 - similarity) / 2
     most = SKETCH_BITS * differ + SKETCH_MARGIN * (SKETCH_BITS * differ * (1 - differ)) ** 0.5
 
@@ -165,6 +176,10 @@ def _close(similarity: float, closest: bool):
         for left, right in zip(sketch[x].T, sketch[y].T):
             bits += np.bitwise_count(left[:, None] ^ right)
         i, j = np.nonzero((bits <= most) & (component[x][:, None] != component[y]))
+        buckets = np.frombuffer(b"".join(table.column("bands").to_pylist()), np.int64).reshape(len(lead), -1)
+        shared = (buckets[x[i]] == buckets[y[j]]).argmax(1)
+        here = buckets[x[i], shared] == table.column("band")[0].as_py()
+        i, j = i[here], j[here]
         bits, x, y = bits[i, j], x[i], y[j]
         if closest:
             low, high = np.minimum(component[x], component[y]), np.maximum(component[x], component[y])
@@ -280,13 +295,13 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         if sketches is None:
             apart = apart.checkpoint()
             crowded = apart.select(F.col("lead").alias("of")).distinct()
-            sketches = texts.join(crowded, F.col("doc_id") == F.col("of"), "left_semi").select("doc_id", "text").mapInArrow(_sketches, "id long, sketch binary").checkpoint()
+            sketches = texts.join(crowded, F.col("doc_id") == F.col("of"), "left_semi").select("doc_id", "text").mapInArrow(_sketches, "id long, bands binary, sketch binary").checkpoint()
         as_member = "transform(sequence(0, stray_pieces - 1), k -> struct(k as row, pmod(xxhash64(lead), pieces) as column, false as stray))"
         as_stray = "transform(sequence(0, pieces - 1), k -> struct(pmod(xxhash64(lead), stray_pieces) as row, k as column, true as stray))"
         close = (
             apart.withColumn("at", F.explode(F.expr(f"concat({as_member}, filter({as_stray}, k -> component != main))")))
             .join(sketches, F.col("lead") == F.col("id"))
-            .select("band", "at.*", "lead", "component", "sketch")
+            .select("band", "at.*", "lead", "component", "bands", "sketch")
             .groupBy("band", "row", "column")
             .applyInArrow(_close(similarity, closest), "x long, y long")
             .distinct()
