@@ -19,6 +19,7 @@ from courtline.operators import markets as mk
 from courtline.operators import signals as sg
 from courtline.operators import snapshots as sn
 from courtline.operators import monitoring as mon
+from courtline.operators import pregame as pg
 from courtline.operators import ratings as rt
 from courtline.operators import timelines as tl
 from courtline.operators import wagers as wg
@@ -223,6 +224,18 @@ def suggestion_performance(spark: SparkSession, root: str, as_of: str | None = N
     return ev.suggestion_performance(_build(spark, root, as_of).bet_evaluation)
 
 
+def forecast_accuracy_by_book(spark: SparkSession, root: str) -> DataFrame:
+    """Per book: Brier score and log loss of its last pregame moneylines over finished games."""
+    t = Tables(spark, root)
+    return pg.forecast_accuracy_by_book(t.quotes, t.scores)
+
+
+def pregame_line_results(spark: SparkSession, root: str) -> DataFrame:
+    """Every series' last pregame price with its result against the final score and its profit."""
+    t = Tables(spark, root)
+    return pg.pregame_line_results(t.quotes, t.scores)
+
+
 def platform_kpis(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """One-row platform summary for the slate: games, books, suggestions, results, beat share."""
     return _build(spark, root, as_of).platform_kpis
@@ -332,6 +345,11 @@ def bettor_summary(spark: SparkSession, root: str) -> DataFrame:
     return wg.bettor_summary(bets_with_games(spark, root))
 
 
+def bettor_closing_value(spark: SparkSession, root: str) -> DataFrame:
+    """Per bettor: how often pregame moneyline bets got a better price than the last one before the start."""
+    return pg.bettor_closing_value(_bets(spark, root), _odds_ticks(spark, root), _game_ticks(spark, root), _games(spark, root))
+
+
 def bets_on_unknown_games(spark: SparkSession, root: str) -> DataFrame:
     """Landed bets whose game is missing from games, for reconciliation."""
     return wg.bets_on_unknown_games(_bets(spark, root), _games(spark, root))
