@@ -17,12 +17,13 @@ crosses the network.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline.functions.timeutil import local_date, local_wall_clock
+from courtline.functions.timeutil import instant, local_date, local_wall_clock
 
 SERIES_KEY = ["event_id", "bookmaker_title", "market_key", "outcome_name"]
 
@@ -61,7 +62,7 @@ LATEST_PAYLOAD = ["price", "point", "last_update", "home_team", "away_team", "co
 EDGE_PAYLOAD = ["price", "point", "last_update"]
 
 
-def series_ranks(quotes: DataFrame) -> DataFrame:
+def series_ranks(quotes: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Newest and oldest quote of every series in one grouped aggregate (one shuffle).
 
     Columns: the series key, ``newest`` (a struct with the latest quote's
@@ -71,17 +72,32 @@ def series_ranks(quotes: DataFrame) -> DataFrame:
     order = [F.col("last_update").alias("_o0"), F.col("odds_record_id").alias("_o1")]
     newest = F.max(F.struct(*order, *[F.col(c).alias(c) for c in LATEST_PAYLOAD]))
     oldest = F.min(F.struct(*order, *[F.col(c).alias(c) for c in EDGE_PAYLOAD]))
-    return quotes.groupBy(*SERIES_KEY).agg(newest.alias("newest"), oldest.alias("oldest"))
+    return quotes.groupBy(*keys).agg(newest.alias("newest"), oldest.alias("oldest"))
 
 
-def merge_series_ranks(ranks: DataFrame) -> DataFrame:
+def merge_series_ranks(ranks: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Combine several ``series_ranks`` outputs (e.g. a base and later deltas) into one row per series.
 
     ``max`` of the newest structs and ``min`` of the oldest are associative
     and idempotent, so deltas can be folded in any order, and a delta folded
     twice changes nothing.
     """
-    return ranks.groupBy(*SERIES_KEY).agg(F.max("newest").alias("newest"), F.min("oldest").alias("oldest"))
+    return ranks.groupBy(*keys).agg(F.max("newest").alias("newest"), F.min("oldest").alias("oldest"))
+
+
+def series_ranks_at(quotes: DataFrame, cutoffs: Sequence[dt.datetime]) -> DataFrame:
+    """``series_ranks`` as of several ascending moments, in one pass over the quotes.
+
+    ``cutoff_no`` k ranks the quotes with a time no later than ``cutoffs[k]``; the number
+    after the last one ranks all quotes.  Each quote is combined once, in the period
+    between two moments that it falls into; the few rows per series that this leaves are
+    then merged into every later moment.
+    """
+    end = len(cutoffs)
+    period = F.coalesce(*[F.when(F.col("last_update") <= instant(c), F.lit(k)) for k, c in enumerate(cutoffs)], F.lit(end))
+    periods = series_ranks(quotes.withColumn("period", period), [*SERIES_KEY, "period"])
+    later = periods.withColumn("cutoff_no", F.explode(F.sequence("period", F.lit(end))))
+    return merge_series_ranks(later, ["cutoff_no", *SERIES_KEY])
 
 
 def latest_from_ranks(ranks: DataFrame, zone: str = "America/New_York") -> DataFrame:

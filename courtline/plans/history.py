@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from courtline.operators import evaluation as ev
 from courtline.operators import snapshots as sn
 from courtline.operators.signals import SUGGESTION_COLUMNS
 from courtline.plans.market import MarketBuild
+from courtline.plans.storage import fresh_path
 from courtline.settings import MarketSettings, parse_instant
 
 ARCHIVE_KEY = "as_of_key"
@@ -57,11 +59,6 @@ def known_at(df: DataFrame, cutoff: dt.datetime) -> DataFrame:
     return df.filter(F.col("last_update").isNotNull() & (F.col("last_update") <= instant(cutoff)))
 
 
-def _semi_on_event(df: DataFrame, events: DataFrame) -> DataFrame:
-    keys = events.select(F.col("event_id").alias("_event"))
-    return df.join(keys, F.col("event_id").eqNullSafe(F.col("_event")), "left_semi")
-
-
 def backtest_suggestions(
     quotes: DataFrame,
     market_events: DataFrame,
@@ -71,30 +68,23 @@ def backtest_suggestions(
 ) -> DataFrame:
     """Per cut-off and tier: replayed suggestions graded on results and closing lines.
 
-    The full-history closing line and results are the same sub-plan in every
-    branch, so Spark computes their exchanges once and reuses them.
+    One pass over the quote history ranks every series at all cut-offs and at its close.
+    The ranking is written below the shared folder, a partition for each cut-off, and
+    every replay reads its own.
     """
-    results = sn.game_results(scores)
-    builds = []
-    for cutoff in cutoffs:
-        at = MarketSettings.at(cutoff) if settings is None else MarketSettings(
-            as_of=parse_instant(cutoff), zone=settings.zone, slate_days=settings.slate_days,
-            live_hours=settings.live_hours, uplifts=settings.uplifts, tiers=settings.tiers,
-        )
-        builds.append(MarketBuild(known_at(quotes, cutoff), market_events, known_at(scores, cutoff), at))
-    # Suggestions of every cut-off lie on its active events, so the full-history
-    # closing line is only needed for the union of those events: one ranking,
-    # shared by every branch.
-    active = builds[0].active_events
-    for b in builds[1:]:
-        active = active.unionByName(b.active_events)
-    closing = sn.closing_quotes(_semi_on_event(quotes, active.distinct()))
+    spark, cutoffs = quotes.sparkSession, sorted(map(parse_instant, cutoffs))
+    path = fresh_path(spark, "backtest-ranks")
+    ranks = sn.series_ranks_at(quotes, cutoffs)
+    ranks.write.partitionBy("cutoff_no").parquet(path)
+    saved = spark.read.schema(ranks.schema).parquet(path)
+    ranked = lambda k: saved.where(F.col("cutoff_no") == k).drop("cutoff_no")
+    results, closing = sn.game_results(scores), sn.closing_from_ranks(ranked(len(cutoffs)))
     graded = []
-    for cutoff, build in zip(cutoffs, builds):
-        # The opening line over the history known then: the cut-off's own active ranking.
-        evaluation = ev.bet_evaluation(
-            build.bet_suggestions, sn.opening_from_ranks(build.active_series), closing, results
-        )
+    for k, cutoff in enumerate(cutoffs):
+        at = MarketSettings.at(cutoff) if settings is None else replace(settings, as_of=cutoff)
+        build = MarketBuild(known_at(quotes, cutoff), market_events, known_at(scores, cutoff), at, series=ranked(k))
+        # The opening line is that of the history known then.
+        evaluation = ev.bet_evaluation(build.bet_suggestions, sn.opening_from_ranks(build.series), closing, results)
         graded.append(evaluation.withColumn("cutoff", instant(cutoff)))
     allrows = graded[0]
     for g in graded[1:]:

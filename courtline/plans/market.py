@@ -8,19 +8,20 @@ Two rankings feed everything:
 * ``series`` ranks the newest and oldest quote of every series over all
   history in one aggregate; the history-wide marts (latest, closing and
   opening quotes, the market board, research signals) read it.
-* ``active_series`` ranks only the *active* events: those whose start (in
-  the quotes or the events table) falls on the slate, plus those quoted
-  within the live freshness window.  Slate marts, live metrics, suggestions
-  and their evaluation read it.  Restricting the input by event is exact,
-  because every series belongs to one event and its ranking only looks at
-  its own rows; at scale it turns a ranking of years of history into a
-  ranking of a few days.
+* ``active_series`` keeps the series of *active* events: those on the slate
+  by their newest quote or the events table, plus those quoted within the
+  live freshness window.  Slate marts, live metrics, suggestions and their
+  evaluation read it.
+
+Events are chosen after the ranking, so only ranked rows, combined before the
+shuffle, ever move by event: one event may hold a large share of all quotes.
+If the active events are few enough to broadcast, Spark itself moves that
+filter below the ranking, which then only covers their quotes.
 
 A caller that runs many actions over one build (the refresh cycle) calls
-``persist_shared`` and sets ``prune=False``, so the active ranking is cut
-from the persisted full ranking instead of being computed again; it may
-also pass ``series``, a full ranking it keeps current itself by folding in
-only new snapshots, so no pass over the quote history is needed at all.
+``persist_shared``; it may also pass ``series``, a full ranking it keeps
+current itself by folding in only new snapshots, so no pass over the quote
+history is needed at all.
 """
 
 from __future__ import annotations
@@ -54,14 +55,12 @@ class MarketBuild:
         market_events: DataFrame,
         scores: DataFrame,
         settings: MarketSettings,
-        prune: bool = True,
         series: DataFrame | None = None,
     ):
         self.quotes = quotes
         self.market_events = market_events
         self.scores = scores
         self.settings = settings
-        self.prune = prune
         self._given_series = series
 
     @classmethod
@@ -79,26 +78,19 @@ class MarketBuild:
 
     @cached_property
     def active_events(self) -> DataFrame:
-        """Events a slate or live mart can show: started on the slate, or quoted in the live window.
+        """Events a slate or live mart can show: on the slate, or quoted in the live window.
 
-        Without pruning, the events are read off the full ranking (a series'
-        newest row decides whether it is on the slate or fresh), which needs
-        no pass over the quote history.
+        A series' newest quote decides both, so the events are read off the ranking.
         """
         s, zone = self.settings, self.settings.zone
         fresh_after = instant(s.as_of_utc) - F.expr(f"INTERVAL {s.live_hours + 1} HOURS")
-        if self.prune:
-            start, updated, rows = F.col("commence_time"), F.col("last_update"), self.quotes
-        else:
-            start, updated, rows = F.col("newest.commence_time"), F.col("newest.last_update"), self.series
-        from_quotes = rows.filter(on_slate(local_date(start, zone), s) | (updated > fresh_after)).select("event_id")
+        shown = on_slate(local_date("newest.commence_time", zone), s) | (F.col("newest.last_update") > fresh_after)
+        from_quotes = self.series.filter(shown).select("event_id")
         from_events = self.market_events.filter(on_slate(local_date("commence_time", zone), s)).select("event_id")
         return from_quotes.unionByName(from_events).distinct()
 
     @cached_property
     def active_series(self) -> DataFrame:
-        if self.prune:
-            return sn.series_ranks(_null_safe_semi(self.quotes, self.active_events))
         return _null_safe_semi(self.series, self.active_events)
 
     @cached_property

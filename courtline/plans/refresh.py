@@ -198,7 +198,6 @@ def refresh_cycle(
         landed["market_events"],
         landed["scores"],
         MarketSettings.at(as_of),
-        prune=False,
         series=read_series_ranks(spark, store),
     )
     build.persist_shared()

@@ -41,6 +41,22 @@ def test_platform_kpis_cross_joins_only_single_rows(build):
     assert build.platform_kpis.count() == 1
 
 
+@pytest.mark.parametrize("name", ["best_price_by_outcome", "bet_evaluation", "live_game_metrics"])
+def test_quotes_are_ranked_before_they_move(spark, sf001, name):
+    """Without a broadcast, too, only quotes combined by series are shuffled, never raw ones by event."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = _plan(getattr(MarketBuild.from_tables(spark, sf001, MarketSettings.at("2026-03-01T03:00:00Z")), name)).split("\n")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    scans = [i for i, line in enumerate(lines) if "FileScan" in line and "quotes.parquet" in line]
+    assert scans
+    for scan in scans:
+        shuffle = max(i for i in range(scan) if "Exchange hashpartitioning" in lines[i])
+        assert any("partial_max" in line or "partial_min" in line for line in lines[shuffle:scan])
+
+
 def test_slate_scan_prunes_columns(build):
     plan = _plan(build.best_price_by_outcome)
     assert "created_at" not in plan.split("ReadSchema")[1].split("\n")[0]
