@@ -493,7 +493,7 @@ def append_stream_tables(spark: SparkSession, root: str) -> DataFrame:
     for name, (table, topic) in STREAM_TABLES.items():
         target = os.path.join(store_root, name)
         store.append_unseen(spark, msg.landed_table(read_table(spark, root, table), topic), target, topic.id_key)
-        copies[name] = spark.read.schema(TABLE_SCHEMAS[name]).parquet(target)
+        copies[name] = store.read_appended(spark, target, TABLE_SCHEMAS[name])
         keys[name] = topic.id_key
     counts = store.table_counts(spark, copies, keys)
     return counts.withColumnRenamed("distinct_keys", "distinct_ids")

@@ -126,3 +126,21 @@ def test_an_empty_source_leaves_an_empty_table(spark, scratch):
     assert store.append_unseen(spark, nothing, target, "bet_id") == 0
     assert store.append_unseen(spark, nothing, target, "bet_id") == 0
     assert spark.read.parquet(target).count() == 0
+
+
+def test_appends_add_unseen_ids_and_read_only_their_buckets(spark, scratch):
+    """Bets made up for this test."""
+    target = os.path.join(scratch, "bets")
+    bets = lambda ids: spark.createDataFrame([(i, "u", "g", "moneyline", "A", None, 1.0, None, None) for i in ids], BETS)
+    assert store.append_unseen(spark, bets([]), target, "bet_id") == 0
+    assert store.append_unseen(spark, bets([f"b{k}" for k in range(500)]), target, "bet_id") == 500
+    # A run whose one id lies in another bucket doesn't need this one.
+    spoiled = next(f for f in store.read_appended(spark, target, BETS).where("bet_id = 'b7'").select("_metadata.file_path").first())
+    bucket = os.path.dirname(spoiled.removeprefix("file:"))
+    elsewhere = next(r.bet_id for r in spark.read.parquet(target).collect() if f"={r[store.BUCKET]}" != "=" + bucket.rsplit("=", 1)[1])
+    with open(os.path.join(bucket, "part-broken.parquet"), "w") as f:
+        f.write("not parquet")
+    assert store.append_unseen(spark, bets([elsewhere]), target, "bet_id") == 0
+    os.remove(os.path.join(bucket, "part-broken.parquet"))
+    assert store.append_unseen(spark, bets(["b7", "new", "b499"]), target, "bet_id") == 1
+    assert store.read_appended(spark, target, BETS).count() == 501
