@@ -10,6 +10,7 @@ import datetime as dt
 import json
 
 from courtline.sources import messages as msg
+from courtline.sources.kafka import topic_options
 from courtline.sources.schemas import MESSAGES
 
 UTC = dt.timezone.utc
@@ -78,3 +79,11 @@ def test_reject_counts_count_each_message_once(spark):
     df = spark.createDataFrame(_rows(values), MESSAGES)
     counts = msg.reject_counts(msg.rejected(df, msg.BETS)).collect()
     assert [(r.reason, r.message_count) for r in counts] == [("bad_json", 2)]
+
+
+def test_topic_options_name_the_topic_and_pass_client_settings():
+    options = topic_options(msg.ODDS_UPDATES, "host:1", max_messages=500, security_protocol="SSL")
+    assert options["subscribe"] == msg.ODDS_UPDATES.name
+    assert options["kafka.bootstrap.servers"] == "host:1"
+    assert (options["maxOffsetsPerTrigger"], options["kafka.security.protocol"]) == ("500", "SSL")
+    assert "maxOffsetsPerTrigger" not in topic_options(msg.BETS, "host:1")
