@@ -27,7 +27,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.operators.snapshots import SERIES_KEY, latest_quotes
+from courtline.operators.snapshots import SERIES_KEY, latest_quotes, newest_quotes
 from courtline.plans.landing import STORED_QUOTES, new_quote_rows, write_quote_history
 from courtline.plans.parts import PartLog
 from courtline.sources import feeds
@@ -38,8 +38,7 @@ LATEST_PAYLOAD = ["last_update", "odds_record_id", "price", "point", "home_team"
 
 
 def _series_max(rows: DataFrame) -> DataFrame:
-    best = F.max(F.struct(*[F.col(c) for c in LATEST_PAYLOAD]))
-    return rows.groupBy(*SERIES_KEY).agg(best.alias("_m")).select(*SERIES_KEY, "_m.*")
+    return newest_quotes(rows).select(*SERIES_KEY, *LATEST_PAYLOAD)
 
 
 class QuoteStreamJob:
