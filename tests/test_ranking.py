@@ -55,3 +55,11 @@ def test_quotes_are_not_sorted_where_they_are_read(spark, sf001):
     for mart in (build.opening_quotes, build.closing_quotes, build.latest_quotes, build.slate_latest_quotes):
         steps = _below_first_shuffle(mart)
         assert "HashAggregate" in steps and "Sort" not in steps
+
+
+def test_marts_that_others_read_are_kept_for_a_refresh(spark, sf001):
+    build = MarketBuild.from_tables(spark, sf001, MarketSettings.at("2026-03-01T03:00:00Z")).persist_shared()
+    kept = [build.market_board, build.best_price_by_outcome, build.bet_suggestions, build.bet_evaluation, build.research_signals]
+    assert all(mart.is_cached for mart in kept)
+    build.unpersist_shared()
+    assert not any(mart.is_cached for mart in kept)
