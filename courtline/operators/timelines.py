@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.pricing import implied_probability
-from courtline.functions.timeutil import local_date, on_slate, utc_date
-from courtline.operators.snapshots import LATEST_PAYLOAD, SERIES_KEY, matchup_away_home
+from courtline.functions.timeutil import local_date, on_slate, starts_on_slate, utc_date
+from courtline.operators.snapshots import LATEST_PAYLOAD, SERIES_KEY, matchup_away_home, of_events
 from courtline.settings import MarketSettings
 
 #: Length of the spans in which prices meet scores.
@@ -135,14 +135,17 @@ def price_intervals(quotes: DataFrame) -> DataFrame:
 def line_move_alerts(quotes: DataFrame, settings: MarketSettings, threshold: float = 0.03) -> DataFrame:
     """Slate series whose latest price moved by more than ``threshold`` in implied probability since the snapshot before.
 
-    Only the quotes of a series' two newest distinct times are compared.  Spark keeps just
-    these on the map side, so history is not shuffled.  Series with a NULL or zero price,
-    or with one snapshot only, give no alert.
+    Quotes of events that no quote puts on the slate drop out where they are read, so that
+    only the others are sorted.  Of these the quotes of a series' two newest distinct times
+    are compared.  Spark keeps just these on the map side, so history is not shuffled.
+    Series with a NULL or zero price, or with one snapshot only, give no alert.
     """
+    timed = quotes.where("last_update is not null")
+    slate_events = timed.where(starts_on_slate("commence_time", settings)).select("event_id").distinct()
     newest_first = Window.partitionBy(*SERIES_KEY).orderBy(F.col("last_update").desc())
     snapshot = F.struct("last_update", "odds_record_id", *(c for c in LATEST_PAYLOAD if c != "last_update"))
     recent = (
-        quotes.where("last_update is not null")
+        of_events(timed, slate_events)
         .withColumn("age", F.dense_rank().over(newest_first))
         .where("age <= 2")
         .groupBy(*SERIES_KEY)

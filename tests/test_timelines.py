@@ -99,3 +99,22 @@ def test_alerts_shuffle_only_the_newest_times_of_each_series(spark):
     table = spark.createDataFrame([quote(1, 0, 300.0)], QUOTES)
     plan = tl.line_move_alerts(table, MarketSettings.at("2026-02-28T01:00:00Z"))._jdf.queryExecution().toString()
     assert plan.index("WindowGroupLimit", plan.index("== Physical Plan ==")) > 0 and "Partial" in plan
+
+
+def test_only_events_with_a_quote_on_the_slate_are_sorted_for_alerts(spark):
+    """A new start can move an event onto the slate or off it; the newest quote decides."""
+    later = START + dt.timedelta(days=9)
+
+    def starting(at, row):
+        return (*row[:3], at, *row[4:])
+
+    rows = [
+        starting(later, quote(1, 0, 300.0, event="onto")), quote(2, 5, 100.0, event="onto"),
+        quote(3, 0, 300.0, event="off"), starting(later, quote(4, 5, 100.0, event="off")),
+        starting(later, quote(5, 0, 300.0, event="never")), starting(later, quote(6, 5, 100.0, event="never")),
+        quote(7, 0, 300.0, event=None), quote(8, 5, 100.0, event=None),
+    ]
+    alerts = tl.line_move_alerts(spark.createDataFrame(rows, QUOTES), MarketSettings.at("2026-02-28T01:00:00Z"))
+    assert {(r.event_id, r.previous_price) for r in alerts.collect()} == {("onto", 300.0), (None, 300.0)}
+    steps = alerts._jdf.queryExecution().sparkPlan().toString()
+    assert "LeftSemi" in steps[steps.rindex("WindowGroupLimit") :]
