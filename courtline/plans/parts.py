stream_latest_quotes: look quote history up once per batch

Symptom: Every batch worked out its polls' quotes three times, each time finding the open poll anew in four places, and every reader of the latest prices scanned days of quote history again.
Evidence: On 3.4 million quotes a run read 9048958 rows in 142 stages, with 144 hash aggregates and 72 broadcast joins; 1.02 million record ids of history were read once by the batch and again by the reader.
Fix: A batch keeps the ids of its open polls, looks once for the record ids that history holds, and stores those of the open poll in its part. Readers compare with these few ids, and rank the newest quotes of all parts once. Parts written before still work.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1090 -> 1038 s, shuffle 4.76 -> 5.53 GB, spill 0.00 -> 0.00 GB, read 24.82 -> 5.07 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 4298 -> 4316 s, shuffle 32.30 -> 37.16 GB, spill 0.57 -> 0.47 GB, read 137.18 -> 31.67 GB, longest task 41 -> 40 s, peak JVM execution memory of a task 1091 -> 906 MB; with hot keys, at 1 GB of input CPU 1164 -> 1108 s, shuffle 5.49 -> 6.24 GB, spill 0.00 -> 0.00 GB, read 24.67 -> 5.14 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -85,6 +85,13 @@ class PartLog:
         hpath, fs = _fs(self.spark, os.path.join(self.base, "_commits", name))
         fs.create(hpath, False).close()
 
+    def newest_has(self, table: str) -> bool:
+        """Whether the newest part, if any, has ``table``: parts may be older than one of their tables."""
+        for name in list(self.committed().values())[-1:]:
+            hpath, fs = _fs(self.spark, os.path.join(self.base, table, f"part={name}"))
+            return fs.exists(hpath)
+        return True
+
     def read(self, table: str, schema: str | StructType, newest_only: bool = False) -> DataFrame:
         """All committed rows of ``table``, or those of its newest part."""
         return self.rows(table, schema, list(self.committed().values())[-1 if newest_only else 0 :])

@@ -1,19 +1,21 @@
 """Streaming fold of odds polls into quote history and the latest price per series.
 
-Every micro-batch adds one part (see ``courtline.plans.parts``) to three tables::
+Every micro-batch adds one part (see ``courtline.plans.parts``) to four tables::
 
     history   quotes, partitioned by UTC day of last_update
     latest    the newest snapshot per series among the part's new quotes
     open      the documents of the newest poll, which may still be incomplete
+    landed    record ids of that poll's snapshots that history holds already
 
 Polls arrive in order of ``fetched_at``, but a batch may end inside one.  Which
 response of a poll counts is only known once all of it has arrived, so the
 newest poll stays open: its documents are carried to the next batch and its
 quotes are worked out when a reader asks.  All other polls are final; the
-snapshots whose record id history lacks are added to it, after a look at the
-days that the batch touches.  A batch that stops midway leaves no part, and one
-that runs again after its part is complete does nothing, so neither
-boundaries nor stops change the result.
+snapshots whose record id history lacks are added to it.  Each batch looks once
+at the days of history that it touches, for the final polls and for the open one,
+so readers need no history to tell what is new.  A batch that stops midway leaves
+no part, and one that runs again after its part is complete does nothing, so
+neither boundaries nor stops change the result.
 
 "Newest" is ``max(struct(last_update, record_id, ...))``, which is associative:
 the current latest quote of a series is the max over all parts, and a late poll
@@ -28,12 +30,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators.snapshots import SERIES_KEY, latest_quotes, newest_quotes
-from courtline.plans.landing import STORED_QUOTES, new_quote_rows, write_quote_history
+from courtline.plans.landing import STORED_QUOTES, new_quote_rows, stored_record_ids, write_quote_history
 from courtline.plans.parts import PartLog
 from courtline.sources import feeds
 from courtline.sources.schemas import TABLE_SCHEMAS
 from courtline.streaming.ingest import file_stream
 
+RECORD_IDS = "odds_record_id string"
 LATEST_PAYLOAD = ["last_update", "odds_record_id", "price", "point", "home_team", "away_team", "commence_time"]
 
 
@@ -54,16 +57,18 @@ class QuoteStreamJob:
     def bootstrap(self, quotes: DataFrame) -> "QuoteStreamJob":
         """Seed history and the latest prices from already landed quotes (once per folder)."""
         if not self.parts.committed():
-            self._add(0, quotes, self.spark.createDataFrame([], TABLE_SCHEMAS["odds_documents"]))
+            empty = lambda schema: self.spark.createDataFrame([], schema)
+            self._add(0, quotes, empty(TABLE_SCHEMAS["odds_documents"]), empty(RECORD_IDS))
         return self
 
-    def _add(self, number: int, quotes: DataFrame, open_documents: DataFrame) -> None:
+    def _add(self, number: int, quotes: DataFrame, open_documents: DataFrame, landed: DataFrame) -> None:
         self.parts.add(
             number,
             {
                 "history": lambda path: write_quote_history(quotes, path),
                 "latest": _series_max(quotes).write.parquet,
                 "open": open_documents.write.parquet,
+                "landed": landed.write.parquet,
             },
         )
 
@@ -73,19 +78,24 @@ class QuoteStreamJob:
     def _open_documents(self) -> DataFrame:
         return self.parts.read("open", TABLE_SCHEMAS["odds_documents"], newest_only=True)
 
-    def _new_quotes(self, documents: DataFrame) -> DataFrame:
+    def _open_quotes(self) -> DataFrame:
+        """Quotes of the newest poll that history lacks, as far as it has arrived."""
+        documents = self._open_documents()
+        if self.parts.newest_has("landed"):
+            return new_quote_rows(self.parts.read("landed", RECORD_IDS, newest_only=True), documents, self.listings)
+        # A part written before parts had this table.
         return new_quote_rows(self._stored(), documents, self.listings, quote_day=F.col("update_day"))
 
     def history(self) -> DataFrame:
         """All quotes, with those of the newest poll as far as it has arrived."""
-        return self._stored().select(*feeds.QUOTE_COLUMNS).unionByName(self._new_quotes(self._open_documents()))
+        return self._stored().select(*feeds.QUOTE_COLUMNS).unionByName(self._open_quotes())
 
     def latest(self) -> DataFrame:
         """The latest quote per series, with local date, start time and matchup."""
-        newest = _series_max(self._new_quotes(self._open_documents()))
-        merged = _series_max(self.parts.read("latest", newest.schema).unionByName(newest))
-        # Reuse the batch definition on one row per series; the ranking keys are carried along.
-        return latest_quotes(merged.withColumn("created_at", F.lit(None).cast("timestamp")), self.zone)
+        newest = _series_max(self._open_quotes())
+        # The newest of each part's newest: the batch definition ranks these few rows per series.
+        rows = self.parts.read("latest", newest.schema).unionByName(newest)
+        return latest_quotes(rows, self.zone)
 
     def _fold(self, documents: DataFrame, batch_id: int) -> None:
         number = batch_id + 1
@@ -93,11 +103,15 @@ class QuoteStreamJob:
             return
         arrived = self._open_documents().unionByName(documents).persist()
         newest = arrived.agg(F.max("fetched_at").alias("fetched_at"))
-        open_polls = arrived.join(newest, "fetched_at", "left_semi").select("poll_id").distinct()
-        added = self._new_quotes(arrived.join(open_polls, "poll_id", "left_anti")).persist()
-        self._add(number, added, arrived.join(open_polls, "poll_id", "left_semi"))
-        added.unpersist()
-        arrived.unpersist()
+        open_polls = arrived.join(newest, "fetched_at", "left_semi").select("poll_id").distinct().persist()
+        still_open = arrived.join(open_polls, "poll_id", "left_semi")
+        landed = stored_record_ids(self._stored(), feeds.flatten_quotes(arrived), F.col("update_day")).persist()
+        added = new_quote_rows(landed, arrived.join(open_polls, "poll_id", "left_anti"), self.listings).persist()
+        of_open = feeds.flatten_quotes(still_open).select("odds_record_id").distinct()
+        known = landed.unionByName(added.select("odds_record_id"))
+        self._add(number, added, still_open, of_open.join(known, "odds_record_id", "left_semi"))
+        for kept in (added, landed, open_polls, arrived):
+            kept.unpersist()
         self._merge_parts()
 
     def _merge_parts(self) -> None:
@@ -109,6 +123,7 @@ class QuoteStreamJob:
                 "history": lambda names, path: write_quote_history(rows("history", STORED_QUOTES, names).select(*feeds.QUOTE_COLUMNS), path),
                 "latest": lambda names, path: _series_max(rows("latest", latest, names)).write.parquet(path),
                 "open": lambda names, path: rows("open", documents, names[-1:]).write.parquet(path),
+                "landed": lambda names, path: rows("landed", RECORD_IDS, names[-1:]).write.parquet(path),
             }
         )
 

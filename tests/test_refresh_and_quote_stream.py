@@ -78,6 +78,19 @@ def test_a_poll_may_be_split_over_batches(spark, sf001, scratch, bulk_first):
     _same(job.latest(), latest_quotes(want))
 
 
+def test_readers_of_the_latest_quotes_need_no_history(spark, sf001, scratch, monkeypatch):
+    """Which quotes of the open poll are new was settled with its batch; only older parts need a look at history."""
+    job = QuoteStreamJob(spark, os.path.join(scratch, "job"), read_table(spark, sf001, "event_listings"))
+    job.bootstrap(read_table(spark, sf001, "quotes"))
+    job.run_available(odds_poll_stream(spark, os.path.join(sf001, "odds_documents.parquet")))
+    looks_at_history = lambda table: any("/history/" in file for file in table.inputFiles())
+    latest = job.latest()
+    assert not looks_at_history(latest)
+    monkeypatch.setattr(PartLog, "newest_has", lambda self, table: False)
+    assert looks_at_history(job.latest())
+    _same(job.latest(), latest)
+
+
 @pytest.mark.parametrize("stop_at", ["history", "latest", "open", "marker"])
 def test_quote_stream_survives_a_stop_after_any_write(spark, sf001, scratch, monkeypatch, stop_at):
     """Seeding and the first batch each stop once after the named write; the next run completes them."""
