@@ -6,6 +6,8 @@ be graded later against newer results and closing lines.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,28 +45,31 @@ EVALUATION_COLUMNS = [
 
 
 def bet_evaluation(
-    suggestions: DataFrame, opening: DataFrame, closing: DataFrame, results: DataFrame
+    suggestions: DataFrame, opening: DataFrame, closing: DataFrame, results: DataFrame, moment: Sequence[str] = ()
 ) -> DataFrame:
     """Grade each suggestion: entry versus closing price, CLV outcome, and moneyline win or loss.
 
     The entry price is the series' opening quote, falling back to the
     suggestion's own price (price and point fall back separately).  Series
     keys are compared with ``=``, so a NULL key part matches nothing.
+
+    Suggestions of several moments can be graded at once: ``moment`` names the columns that
+    tell these apart in ``suggestions`` and ``opening``, and the result has them too.
     """
     s = suggestions.alias("s")
     o = opening.alias("o")
     c = closing.alias("c")
     r = results.select("event_id", "home_score", "away_score", "completed", "winning_team").alias("r")
 
-    def on_series(other: str) -> Column:
+    def on_series(other: str, also: Sequence[str] = ()) -> Column:
         cond = None
-        for k in SERIES_KEY:
+        for k in [*SERIES_KEY, *also]:
             term = F.col(f"s.{k}") == F.col(f"{other}.{k}")
             cond = term if cond is None else cond & term
         return cond
 
     joined = (
-        s.join(o, on_series("o"), "left")
+        s.join(o, on_series("o", moment), "left")
         .join(c, on_series("c"), "left")
         .join(r, F.col("s.event_id") == F.col("r.event_id"), "left")
     )
@@ -95,6 +100,7 @@ def bet_evaluation(
         F.col("r.completed").alias("completed"),
         F.col("r.winning_team").alias("winning_team"),
         bet_result.alias("bet_result"),
+        *[F.col(f"s.{k}").alias(k) for k in moment],
     )
 
 

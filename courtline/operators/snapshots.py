@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.timeutil import instant, local_date, local_wall_clock
@@ -130,14 +130,22 @@ def series_ranks_at(quotes: DataFrame, cutoffs: Sequence[dt.datetime]) -> DataFr
 
     ``cutoff_no`` k ranks the quotes with a time no later than ``cutoffs[k]``; the number
     after the last one ranks all quotes.  Each quote is combined once, in the period
-    between two moments that it falls into; the few rows per series that this leaves are
-    then merged into every later moment.
+    between two moments that it falls into.  The few rows per series that this leaves are
+    merged in order of time, and each result is repeated for the moments until the next
+    only when nothing is left to shuffle.
     """
     end = len(cutoffs)
     period = F.coalesce(*[F.when(F.col("last_update") <= instant(c), F.lit(k)) for k, c in enumerate(cutoffs)], F.lit(end))
     periods = series_ranks(quotes.withColumn("period", period), [*SERIES_KEY, "period"])
-    later = periods.withColumn("cutoff_no", F.explode(F.sequence("period", F.lit(end))))
-    return merge_series_ranks(later, ["cutoff_no", *SERIES_KEY])
+    in_order = Window.partitionBy(*SERIES_KEY).orderBy("period")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    standing = periods.select(
+        *SERIES_KEY,
+        F.max("newest").over(so_far).alias("newest"),
+        F.min("oldest").over(so_far).alias("oldest"),
+        F.sequence("period", F.lead("period", 1, end + 1).over(in_order) - 1).alias("moments"),
+    )
+    return standing.select(F.explode("moments").alias("cutoff_no"), *SERIES_KEY, "newest", "oldest")
 
 
 def latest_from_ranks(ranks: DataFrame, zone: str = "America/New_York") -> DataFrame:
@@ -155,9 +163,9 @@ def closing_from_ranks(ranks: DataFrame) -> DataFrame:
     )
 
 
-def opening_from_ranks(ranks: DataFrame) -> DataFrame:
+def opening_from_ranks(ranks: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     return ranks.select(
-        *SERIES_KEY,
+        *keys,
         F.col("oldest.price").alias("entry_price"),
         F.col("oldest.point").alias("entry_point"),
         F.col("oldest.last_update").alias("entry_last_update"),
@@ -250,8 +258,6 @@ def open_to_close_movement(quotes: DataFrame) -> DataFrame:
     previous timed snapshot, and the grouped aggregate that follows reuses
     the window's partitioning, so no second exchange is planned.
     """
-    from pyspark.sql import Window
-
     from courtline.functions.pricing import implied_probability
 
     w = Window.partitionBy(*SERIES_KEY).orderBy(F.col("last_update").asc_nulls_first(), "odds_record_id")

@@ -12,11 +12,13 @@ the full-history closing line and result.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+import os
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from courtline.functions.timeutil import instant
 from courtline.operators import evaluation as ev
@@ -69,26 +71,39 @@ def backtest_suggestions(
     """Per cut-off and tier: replayed suggestions graded on results and closing lines.
 
     One pass over the quote history ranks every series at all cut-offs and at its close.
-    The ranking is written below the shared folder, a partition for each cut-off, and
-    every replay reads its own.
+    The ranking is written below the shared folder, a partition for each cut-off.  A replay
+    can only show its active events, so their few series are picked out of it once, and the
+    replay reads these alone.  Each replay is a job of its own, since Spark's driver would
+    need much more memory to plan them as one.  Their suggestions are graded together.
     """
     spark, cutoffs = quotes.sparkSession, sorted(map(parse_instant, cutoffs))
-    path = fresh_path(spark, "backtest-ranks")
-    ranks = sn.series_ranks_at(quotes, cutoffs)
+    of = lambda table, k: table.where(F.col("cutoff_no") == k).drop("cutoff_no")
+
+    def replay(k: int, **ranks: DataFrame) -> MarketBuild:
+        at = MarketSettings.at(cutoffs[k]) if settings is None else replace(settings, as_of=cutoffs[k])
+        return MarketBuild(known_at(quotes, cutoffs[k]), market_events, known_at(scores, cutoffs[k]), at, **ranks)
+
+    def of_each(name: str, part: Callable[[int], DataFrame]) -> DataFrame:
+        """Write a table part by part, one for each cut-off."""
+        path, parts = fresh_path(spark, name), [part(k) for k in range(len(cutoffs))]
+        for k, rows in enumerate(parts):
+            rows.write.parquet(os.path.join(path, f"cutoff_no={k}"))
+        return spark.read.schema(StructType([*parts[0].schema, StructField("cutoff_no", IntegerType())])).parquet(path)
+
+    path, ranks = fresh_path(spark, "backtest-ranks"), sn.series_ranks_at(quotes, cutoffs)
     ranks.write.partitionBy("cutoff_no").parquet(path)
-    saved = spark.read.schema(ranks.schema).parquet(path)
-    ranked = lambda k: saved.where(F.col("cutoff_no") == k).drop("cutoff_no")
-    results, closing = sn.game_results(scores), sn.closing_from_ranks(ranked(len(cutoffs)))
-    graded = []
-    for k, cutoff in enumerate(cutoffs):
-        at = MarketSettings.at(cutoff) if settings is None else replace(settings, as_of=cutoff)
-        build = MarketBuild(known_at(quotes, cutoff), market_events, known_at(scores, cutoff), at, series=ranked(k))
+    ranks = spark.read.schema(ranks.schema).parquet(path)
+    active = of_each("backtest-active", lambda k: replay(k, series=of(ranks, k)).active_series)
+    suggestions = of_each("backtest-suggestions", lambda k: replay(k, active_series=of(active, k)).bet_suggestions)
+    graded = ev.bet_evaluation(
+        suggestions,
         # The opening line is that of the history known then.
-        evaluation = ev.bet_evaluation(build.bet_suggestions, sn.opening_from_ranks(build.series), closing, results)
-        graded.append(evaluation.withColumn("cutoff", instant(cutoff)))
-    allrows = graded[0]
-    for g in graded[1:]:
-        allrows = allrows.unionByName(g)
+        sn.opening_from_ranks(active, ["cutoff_no", *sn.SERIES_KEY]),
+        sn.closing_from_ranks(of(ranks, len(cutoffs))),
+        sn.game_results(scores),
+        moment=["cutoff_no"],
+    )
+    allrows = graded.withColumn("cutoff", F.array(*map(instant, cutoffs))[F.col("cutoff_no")])
     wins = F.sum(F.when(F.col("bet_result") == "win", 1).otherwise(0)).cast("bigint")
     losses = F.sum(F.when(F.col("bet_result") == "loss", 1).otherwise(0)).cast("bigint")
     beat = F.sum(F.when(F.col("clv_result") == "beat_close", 1).otherwise(0)).cast("bigint")

@@ -21,7 +21,8 @@ with a large share of all quotes is still ranked by many tasks.
 A caller that runs many actions over one build (the refresh cycle) calls
 ``persist_shared``; it may also pass ``series``, a full ranking it keeps
 current itself by folding in only new snapshots, so no pass over the quote
-history is needed at all.
+history is needed at all.  Likewise ``active_series``, if an equal build worked
+it out before.
 """
 
 from __future__ import annotations
@@ -50,12 +51,14 @@ class MarketBuild:
         scores: DataFrame,
         settings: MarketSettings,
         series: DataFrame | None = None,
+        active_series: DataFrame | None = None,
     ):
         self.quotes = quotes
         self.market_events = market_events
         self.scores = scores
         self.settings = settings
         self._given_series = series
+        self._given_active_series = active_series
 
     @classmethod
     def from_tables(cls, spark: SparkSession, root: str, settings: MarketSettings) -> "MarketBuild":
@@ -86,6 +89,8 @@ class MarketBuild:
 
     @cached_property
     def active_series(self) -> DataFrame:
+        if self._given_active_series is not None:
+            return self._given_active_series
         if self._given_series is None:
             return sn.series_ranks(sn.of_events(self.quotes, self.active_events))
         return sn.of_events(self.series, self.active_events)

@@ -42,6 +42,19 @@ def test_ranks_equal_a_full_comparison(spark):
         assert got.exceptAll(wanted).count() == 0 == wanted.exceptAll(got).count()
 
 
+def test_ranks_at_several_moments_equal_ranks_of_what_was_known(spark):
+    quotes = made_up_quotes(spark)
+    moments = ["2026-02-01T00:00:00Z", "2026-02-10T00:00:00Z", "2026-03-01T02:00:00Z"]
+    at_all = sn.series_ranks_at(quotes, moments)
+    for k, moment in enumerate([*moments, None]):
+        got = at_all.where(F.col("cutoff_no") == k).drop("cutoff_no")
+        wanted = sn.series_ranks(quotes if moment is None else quotes.where(F.col("last_update") <= F.lit(moment).cast("timestamp")))
+        assert got.count() == wanted.count() > 10
+        assert got.exceptAll(wanted).count() == 0 == wanted.exceptAll(got).count()
+    steps = at_all._jdf.queryExecution().sparkPlan().toString()
+    assert steps.index("explode") < steps.index("Window")  # repeated for each moment after the last shuffle
+
+
 def _below_first_shuffle(df) -> str:
     """The steps between the scan of quotes and its shuffle."""
     lines = df._jdf.queryExecution().executedPlan().toString().split("\n")

@@ -120,6 +120,17 @@ def test_backtest_cutoff_equals_direct_build(spark, sf001):
     assert got == want and got
 
 
+def test_replays_are_graded_together_and_read_only_their_active_series(spark, sf001):
+    t = Tables(spark, sf001)
+    cutoffs = hist.backtest_cutoffs(dt.datetime(2026, 2, 28, 3, 0, tzinfo=UTC), 2)
+    replayed = lambda some: hist.backtest_suggestions(t.quotes, t.market_events, t.scores, some)
+    both = replayed(cutoffs)
+    _same(both, replayed(cutoffs[:1]).unionByName(replayed(cutoffs[1:])))
+    leaves = both._jdf.queryExecution().optimizedPlan().collectLeaves()
+    read = [leaves.apply(i).relation().location().rootPaths().head().toString() for i in range(leaves.size())]
+    assert sum("/backtest-ranks/" in path for path in read) == 1  # for the closing lines of all replays
+
+
 def test_an_empty_source_leaves_an_empty_table(spark, scratch):
     target = os.path.join(scratch, "bets")
     nothing = spark.createDataFrame([], BETS)
