price_intervals: take intervals from days without a join back to them

Symptom: Shuffled six times as much as it read: after quotes were grouped by series and day, nearly all of them were shuffled again to join them to one row for each day.
Evidence: On 3.4 million quotes (0.08 GB) a run wrote 473 MB of shuffle: 265 for the quotes, 126 and 33 for the two sides of that join, 48 to link the days.
Fix: Intervals that begin and end within a day are complete there. Only those at a day's edges need other days, and come from the row for each day, which now carries its first and last change. The join is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 844 -> 718 s, shuffle 4.25 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 377 -> 369 MB; at 6 GB of input CPU 3403 -> 3058 s, shuffle 25.58 -> 15.81 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 3.66 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 804 -> 746 s, shuffle 4.35 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 373 -> 336 MB.

@@ -76,9 +76,11 @@ def price_intervals(quotes: DataFrame) -> DataFrame:
     end is the start of the next, NULL for the last.  Quotes without a time are left out,
     and of several at one time the one with the greatest record id counts.
 
-    Each day of a series is condensed on its own.  Then one row for each day tells whether
-    its first price goes on from the day before, how many snapshots came before it, and
-    when the price changes next.
+    Each day of a series is condensed on its own.  Intervals that begin and end between two
+    changes of one day are complete there.  The others touch the day's first or last
+    snapshot: they come from one row for each day, which tells whether its first price goes
+    on from the day before, how many snapshots came before it, and when the price changes
+    next.
     """
     day_of = [*SERIES_KEY, "day"]
     of_day = Window.partitionBy(*day_of)
@@ -89,17 +91,34 @@ def price_intervals(quotes: DataFrame) -> DataFrame:
         .withColumn("later", F.lead("last_update").over(in_order))
         .where("later is null or later != last_update")
         .withColumn("before", F.lag("terms").over(in_order))
-        .withColumn("number", F.row_number().over(in_order) - 1)
+        .withColumn("number", (F.row_number().over(in_order) - 1).cast("long"))
     )
-    # Each start says when it was, how many snapshots of its day came before, and what holds from then on.
-    starts = snapshots.where(F.col("before").isNull() | ~_same("terms", "before")).select(
-        *day_of, F.struct(F.col("last_update").alias("at"), F.col("number").cast("long").alias("number")).alias("start"), "terms"
+    # Each change says when it was, how many snapshots of its day came before, and what holds from then on.
+    changed = F.col("before").isNotNull() & ~_same("terms", "before")
+    change = F.struct(F.col("last_update").alias("at"), "number", "terms")
+
+    def interval(start: str, terms: str, end: Column, count: Column) -> Column:
+        return F.struct(
+            F.col(start).alias("valid_from"),
+            end.alias("valid_to"),
+            F.col(f"{terms}.price").alias("price"),
+            F.col(f"{terms}.point").alias("point"),
+            count.alias("snapshot_count"),
+        )
+
+    within_days = (
+        snapshots.where(changed)
+        .select(*day_of, change.alias("change"))
+        .withColumn("next", F.lead("change").over(of_day.orderBy("change.at")))
+        .where("next is not null")
+        .select(*SERIES_KEY, interval("change.at", "change.terms", F.col("next.at"), F.col("next.number") - F.col("change.number")).alias("interval"))
     )
     days = snapshots.groupBy(*day_of).agg(
         F.count("*").alias("size"),
         F.min(F.struct("last_update", "terms")).alias("first"),
         F.max(F.struct("last_update", "terms")).alias("last"),
-        F.min(F.when(F.col("before").isNotNull() & ~_same("terms", "before"), F.struct(F.col("last_update").alias("at"), F.col("number").cast("long").alias("number")))).alias("change"),
+        F.min(F.when(changed, change)).alias("first_change"),
+        F.max(F.when(changed, change)).alias("last_change"),
     )
     by_day = Window.partitionBy(*SERIES_KEY).orderBy("day")
     following = by_day.rowsBetween(1, Window.unboundedFollowing)
@@ -107,29 +126,20 @@ def price_intervals(quotes: DataFrame) -> DataFrame:
         days.withColumn("yesterday", F.lag("last.terms").over(by_day))
         .withColumn("goes_on", F.col("yesterday").isNotNull() & _same("first.terms", "yesterday"))
         .withColumn("passed", F.sum("size").over(by_day) - F.col("size"))
-        .withColumn("opening", F.struct(F.col("first.last_update").alias("at"), F.lit(0).cast("long").alias("number")))
-        .withColumn("next", F.when(F.col("goes_on"), F.col("change")).otherwise(F.col("opening")))
-        .withColumn("next", F.when(F.col("next").isNotNull(), F.struct(F.col("next.at").alias("at"), (F.col("next.number") + F.col("passed")).alias("number"))))
         .withColumn("total", F.sum("size").over(by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-        .select(*(F.col(c).alias(f"of_{c}") for c in day_of), "goes_on", "passed", "total", F.first("next", ignorenulls=True).over(following).alias("next"))
+        .withColumn("start", F.when(~F.col("goes_on"), F.struct(F.col("first.last_update").alias("at"), F.col("passed").alias("number"))))
+        .withColumn("turn", F.when(F.col("first_change").isNotNull(), F.struct(F.col("first_change.at").alias("at"), (F.col("first_change.number") + F.col("passed")).alias("number"))))
+        .withColumn("next", F.first(F.coalesce("start", "turn"), ignorenulls=True).over(following))
     )
-    same_day = F.lit(True)
-    for column in day_of:
-        same_day = same_day & F.col(column).eqNullSafe(F.col(f"of_{column}"))
-    within = of_day.orderBy("start.at")
-    return (
-        starts.withColumn("following", F.lead("start").over(within))
-        .join(linked, same_day)
-        .where(~F.col("goes_on") | (F.col("start.number") > 0))
-        .select(
-            *SERIES_KEY,
-            F.col("start.at").alias("valid_from"),
-            F.coalesce("following.at", "next.at").alias("valid_to"),
-            "terms.price",
-            "terms.point",
-            (F.coalesce(F.col("following.number") + F.col("passed"), F.col("next.number"), F.col("total")) - F.col("start.number") - F.col("passed")).alias("snapshot_count"),
-        )
+    # Snapshots from the start of the day until the price changes on a later one.
+    until_next = F.coalesce("next.number", "total") - F.col("passed")
+    opening = interval("first.last_update", "first.terms", F.coalesce("first_change.at", "next.at"), F.coalesce("first_change.number", until_next))
+    closing = interval("last_change.at", "last_change.terms", F.col("next.at"), until_next - F.col("last_change.number"))
+    at_edges = linked.select(
+        *SERIES_KEY,
+        F.explode(F.array_compact(F.array(F.when(~F.col("goes_on"), opening), F.when(F.col("last_change").isNotNull(), closing)))).alias("interval"),
     )
+    return within_days.unionByName(at_edges).select(*SERIES_KEY, "interval.*").select(*INTERVAL_COLUMNS)
 
 
 def line_move_alerts(quotes: DataFrame, settings: MarketSettings, threshold: float = 0.03) -> DataFrame:

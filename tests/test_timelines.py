@@ -13,6 +13,7 @@ from courtline.sources.schemas import QUOTES, SCORES
 
 START = dt.datetime(2026, 2, 27, 23, 0)
 SERIES = ("e", "Book", "h2h", "H")
+SERIES_NAMES = ["event_id", "bookmaker_title", "market_key"]
 
 
 def quote(number, minutes, price, point=None, event="e", outcome="H"):
@@ -84,6 +85,34 @@ def test_exactly_one_interval_holds_at_any_time(spark):
         assert (holds.price, holds.point) == (row[10], row[11])
 
 
+def test_intervals_are_not_joined_back_to_their_days(spark):
+    """Such a join would shuffle nearly every quote a second time."""
+    plan = tl.price_intervals(spark.createDataFrame([quote(1, 0, 100.0)], QUOTES))._jdf.queryExecution().sparkPlan().toString()
+    assert "Window" in plan and "Join" not in plan
+
+
+def test_intervals_equal_a_walk_through_each_series(spark):
+    """Series with missing names, equal times and days on which nothing, one or several prices change."""
+    draw = random.Random(11)
+    rows = [
+        quote(k, draw.choice([None, *range(0, 6 * 24 * 60, 180)]), draw.choice([100.0, 100.0, 100.0, 110.0, None]), draw.choice([None, None, 2.5]), outcome=draw.choice(["H", "A", None]))
+        for k in range(150)
+    ]
+    expected = []
+    for outcome in ("H", "A", None):
+        newest = {row[12]: (row[10], row[11]) for row in rows if row[9] == outcome and row[12]}  # the last of equal times has the greatest id
+        runs = []
+        for at in sorted(newest):
+            if runs and runs[-1][1] == newest[at]:
+                runs[-1][2] += 1
+            else:
+                runs.append([at, newest[at], 1])
+        ends = [run[0] for run in runs[1:]] + [None]
+        expected += [(outcome, at, end, *terms, size) for (at, terms, size), end in zip(runs, ends)]
+    got = tl.price_intervals(spark.createDataFrame(rows, QUOTES)).drop(*SERIES_NAMES).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+
+
 def test_alerts_compare_the_two_newest_times(spark):
     rows = [
         quote(1, 0, 300.0), quote(2, 10, -110.0), quote(3, 10, 100.0), quote(4, 20, 150.0), quote(5, None, 900.0),  # 0.4 after 0.5
